@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlens.operators import defense
+from playlens import sources
+from playlens.operators import defense, tracking
+from playlens.plans import prepare
+from playlens.session import fingerprint, shared_dir
 from playlens.sources.tables import read_table
 
 
@@ -61,3 +64,57 @@ def epa_by_box(spark: SparkSession, folder: str) -> DataFrame:
 
 def box_count_report(spark: SparkSession, folder: str) -> DataFrame:
     return defense.box_count_report(*_t(spark, folder, "tracking", "plays"))
+
+
+# Tracking ---------------------------------------------------------------------------------
+
+def load_pbp_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    return sources.load_pbp_seasons(spark, folder, (2022,))
+
+
+def normalize_tracking(spark: SparkSession, folder: str) -> DataFrame:
+    return tracking.normalize_tracking(*_t(spark, folder, "tracking"))
+
+
+def player_momentum(spark: SparkSession, folder: str) -> DataFrame:
+    return tracking.player_momentum(*_t(spark, folder, "tracking", "players"))
+
+
+def run_play_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return tracking.run_play_keys(*_t(spark, folder, "pbp"))
+
+
+def rb_carrier_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    return tracking.rb_carrier_cohort(*_t(spark, folder, "plays", "players", "pbp"))
+
+
+def cohort_frame_events(spark: SparkSession, folder: str) -> DataFrame:
+    trk, plays, players, pbp = _t(spark, folder, "tracking", "plays", "players", "pbp")
+    return tracking.cohort_frame_events(trk, tracking.rb_carrier_cohort(plays, players, pbp))
+
+
+def frame_events(spark: SparkSession, folder: str) -> DataFrame:
+    return tracking.frame_events(*_t(spark, folder, "tracking"))
+
+
+def snap_frames(spark: SparkSession, folder: str) -> DataFrame:
+    return tracking.start_frames(*_t(spark, folder, "tracking"))
+
+
+def end_frames(spark: SparkSession, folder: str) -> DataFrame:
+    return tracking.end_frames(*_t(spark, folder, "tracking"))
+
+
+def play_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return tracking.bounds_from_tracking(*_t(spark, folder, "tracking"))
+
+
+def tracking_in_play(spark: SparkSession, folder: str) -> DataFrame:
+    return tracking.tracking_in_play(*_t(spark, folder, "tracking"))
+
+
+def prepare_tracking(spark: SparkSession, folder: str) -> DataFrame:
+    names = ("games", "plays", "players", "tackles", "tracking", "pbp")
+    tables = dict(zip(names, _t(spark, folder, *names)))
+    out_dir = shared_dir(spark, "curated", "running_back_runs", fingerprint(folder))
+    return prepare.prepare_tracking(spark, tables, out_dir)
