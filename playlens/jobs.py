@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens import sources
-from playlens.operators import defense, tracking
-from playlens.plans import prepare
+from playlens.operators import defense, plays, tracking
+from playlens.plans import explorer, prepare
 from playlens.session import fingerprint, shared_dir
 from playlens.sources.tables import read_table
 
@@ -118,3 +118,44 @@ def prepare_tracking(spark: SparkSession, folder: str) -> DataFrame:
     tables = dict(zip(names, _t(spark, folder, *names)))
     out_dir = shared_dir(spark, "curated", "running_back_runs", fingerprint(folder))
     return prepare.prepare_tracking(spark, tables, out_dir)
+
+
+# Play explorer ----------------------------------------------------------------------------
+
+def plays_with_matchup(spark: SparkSession, folder: str) -> DataFrame:
+    return plays.plays_with_matchup(*_t(spark, folder, "plays", "games"))
+
+
+def game_defense_quarters(spark: SparkSession, folder: str) -> DataFrame:
+    return plays.game_defense_quarters(*_t(spark, folder, "plays"))
+
+
+def plays_by_clock(spark: SparkSession, folder: str) -> DataFrame:
+    return plays.plays_by_clock(*_t(spark, folder, "plays"))
+
+
+def play_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return plays.play_metrics(*_t(spark, folder, "plays", "games"))
+
+
+def play_frames(spark: SparkSession, folder: str) -> DataFrame:
+    return plays.play_frames(*_t(spark, folder, "tracking", "plays", "players"))
+
+
+def frame_hover_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return plays.frame_hover_labels(*_t(spark, folder, "tracking", "plays", "players"))
+
+
+def field_markers(spark: SparkSession, folder: str) -> DataFrame:
+    return plays.field_markers(*_t(spark, folder, "plays", "tracking"))
+
+
+def play_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    return plays.play_descriptions(*_t(spark, folder, "tracking", "plays"))
+
+
+def play_explorer_extract(spark: SparkSession, folder: str) -> DataFrame:
+    names = ("tracking", "plays", "players", "games")
+    tables = dict(zip(names, _t(spark, folder, *names)))
+    out_dir = shared_dir(spark, "curated", "play_explorer", fingerprint(folder))
+    return explorer.play_explorer_extract(spark, tables, out_dir)
