@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens import sources
-from playlens.operators import defense, plays, tracking
+from playlens.operators import defense, plays, survey, tracking
 from playlens.plans import explorer, prepare
 from playlens.session import fingerprint, shared_dir
 from playlens.sources.tables import read_table
@@ -159,3 +159,45 @@ def play_explorer_extract(spark: SparkSession, folder: str) -> DataFrame:
     tables = dict(zip(names, _t(spark, folder, *names)))
     out_dir = shared_dir(spark, "curated", "play_explorer", fingerprint(folder))
     return explorer.play_explorer_extract(spark, tables, out_dir)
+
+
+# Survey -----------------------------------------------------------------------------------
+
+def _clean(spark: SparkSession, folder: str, keep_row: bool = False) -> DataFrame:
+    return survey.clean_survey(read_table(spark, folder, "survey"), limit=None, keep_row=keep_row)
+
+
+def clean_survey(spark: SparkSession, folder: str) -> DataFrame:
+    return survey.clean_survey(read_table(spark, folder, "survey"))
+
+
+def survey_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    return survey.survey_histograms(_clean(spark, folder))
+
+
+def survey_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return survey.survey_category_counts(_clean(spark, folder))
+
+
+def survey_label_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return survey.survey_label_shares(_clean(spark, folder))
+
+
+def survey_value_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    return survey.survey_value_ranges(_clean(spark, folder))
+
+
+def survey_category_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return survey.survey_category_levels(_clean(spark, folder))
+
+
+def survey_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return survey.survey_segment(_clean(spark, folder, keep_row=True))
+
+
+def survey_pair_projection(spark: SparkSession, folder: str) -> DataFrame:
+    return survey.survey_pair_projection(_clean(spark, folder, keep_row=True))
+
+
+def survey_model_frame(spark: SparkSession, folder: str) -> DataFrame:
+    return survey.survey_model_frame(read_table(spark, folder, "survey"))
