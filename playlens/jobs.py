@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens import sources
-from playlens.operators import defense, plays, survey, tracking
+from playlens.operators import defense, plays, smoothing, survey, tracking
 from playlens.plans import explorer, prepare
 from playlens.session import fingerprint, shared_dir
 from playlens.sources.tables import read_table
@@ -201,3 +201,13 @@ def survey_pair_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 def survey_model_frame(spark: SparkSession, folder: str) -> DataFrame:
     return survey.survey_model_frame(read_table(spark, folder, "survey"))
+
+
+# Smoothing --------------------------------------------------------------------------------
+
+def pass_probability_loess(spark: SparkSession, folder: str) -> DataFrame:
+    return smoothing.pass_probability_curve(player_play_means(spark, folder))
+
+
+def approx_pass_probability_loess(spark: SparkSession, folder: str) -> DataFrame:
+    return smoothing.pass_probability_curve(player_play_means(spark, folder), approximate=True)
