@@ -14,6 +14,8 @@ from playlens.operators import defense, plays, smoothing, survey, tracking
 from playlens.plans import explorer, prepare
 from playlens.session import fingerprint, shared_dir
 from playlens.sources.tables import read_table
+from playlens.streaming import jobs as streams
+from playlens.streaming.common import table_stream
 
 
 def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -211,3 +213,30 @@ def pass_probability_loess(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_pass_probability_loess(spark: SparkSession, folder: str) -> DataFrame:
     return smoothing.pass_probability_curve(player_play_means(spark, folder), approximate=True)
+
+
+# Streaming --------------------------------------------------------------------------------
+
+def _stream_dir(spark: SparkSession, name: str, folder: str) -> str:
+    return shared_dir(spark, "streams", name, fingerprint(folder))
+
+
+def stream_play_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_play_bounds(spark, table_stream(spark, folder, "tracking"),
+                                      _stream_dir(spark, "play_bounds", folder))
+
+
+def stream_defensive_impact(spark: SparkSession, folder: str) -> DataFrame:
+    plays_t, pbp = _t(spark, folder, "plays", "pbp")
+    return streams.stream_defensive_impact(spark, table_stream(spark, folder, "tackles"), plays_t,
+                                           pbp, _stream_dir(spark, "defensive_impact", folder))
+
+
+def stream_survey_label_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_survey_label_shares(spark, table_stream(spark, folder, "survey"),
+                                              _stream_dir(spark, "survey_label_shares", folder))
+
+
+def stream_normalize_tracking(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_normalize_tracking(spark, table_stream(spark, folder, "tracking"),
+                                             _stream_dir(spark, "normalize_tracking", folder))
