@@ -40,7 +40,9 @@ def play_explorer_extract(spark: SparkSession, tables: Mapping[str, DataFrame],
     eight play-card rows as an ordered array."""
     parts = explorer_tables(tables)
     write_tables(parts, out_dir, partition_by={n: ["gameId"] for n in EXPLORER_TABLES})
-    read = {n: spark.read.parquet(f"{out_dir.rstrip('/')}/{n}") for n in EXPLORER_TABLES}
+    # Partition values are read back with their stored types, not inferred ones.
+    read = {n: spark.read.schema(parts[n].schema).parquet(f"{out_dir.rstrip('/')}/{n}")
+            for n in EXPLORER_TABLES}
     replay = read["frames"].groupBy(*PLAY_KEY).agg(
         F.min("frameId").alias("first_frame"), F.max("frameId").alias("last_frame"),
         F.count(F.lit(1)).alias("frame_rows"))

@@ -17,6 +17,10 @@ from playlens.operators.defense import season_pbp
 from playlens.sources.schemas import PLAY_KEY
 from playlens.sources.tables import write_tables
 
+# Columns of the returned cohort tracking (the stored table also keeps jersey numbers).
+CLIPPED_COLUMNS = [c for c in trk.TRACKING_COLUMNS if c != "jerseyNumber"] + [
+    *trk.MOTION_COLUMNS, "start_frame", "end_frame", "weight", "m_x", "m_y"]
+
 CURATED_TABLES = ("games", "plays", "players", "tackles", "tracking", "tracking_runs", "frames",
                   "pbp22", "runs", "rb_bc_plays")
 
@@ -69,7 +73,7 @@ def prepare_tracking(spark: SparkSession, tables: Mapping[str, DataFrame], out_d
         curated[name] = curated[name].sortWithinPartitions(*PLAY_KEY, "frameId")
     write_tables(curated, out_dir)
     out = spark.read.parquet(f"{out_dir.rstrip('/')}/tracking_runs")
-    return out
+    return out.select(*CLIPPED_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect over the raw tables as views): the clipped cohort tracking.
@@ -94,7 +98,7 @@ b AS (
   SELECT s.gameId, s.playId, s.start_frame, e.end_frame
   FROM s JOIN e ON s.gameId = e.gameId AND s.playId = e.playId),
 n AS ({trk.NORMALIZE_TRACKING_SQL})
-SELECT n.*, b.start_frame, b.end_frame, p.weight, n.s_x * p.weight AS m_x, n.s_y * p.weight AS m_y
+SELECT n.* EXCLUDE (jerseyNumber), b.start_frame, b.end_frame, p.weight, n.s_x * p.weight AS m_x, n.s_y * p.weight AS m_y
 FROM n
 JOIN b ON n.gameId = b.gameId AND n.playId = b.playId
 LEFT JOIN players p ON n.nflId = p.nflId

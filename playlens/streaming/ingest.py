@@ -53,24 +53,27 @@ def _typed(text, dtype: T.DataType):
 def decode_batch(batch: DataFrame, schema: T.StructType = TRACKING) -> tuple[DataFrame, DataFrame]:
     """``(rows, rejected)`` of one micro-batch of shard lines.
 
-    A header line is one whose every comma-separated token (quotes stripped) is a declared
-    column name; it is recognised with a cheap split, and only data lines go through the
-    CSV parser, once per line. Files whose header is not exactly the declared set of names
-    go to ``rejected``.
+    A header line is recognised with a cheap split (tokens, quotes stripped, that name
+    declared columns); only data lines go through the CSV parser, once per line. Files whose
+    header is not exactly the declared set of names, or that have none, go to ``rejected``.
     """
     names = [f.name for f in schema.fields]
     known = F.array(*[F.lit(n) for n in names])
     tokens = F.transform(F.split(F.col("line"), ","), lambda v: F.trim(F.regexp_replace(v, '"', "")))
     lines = (batch.where(F.trim("line") != "")
              .select("file", "line", tokens.alias("tokens")))
-    lines = lines.withColumn("is_header", F.forall("tokens", lambda v: F.array_contains(known, v)))
+    # A header names at least two declared columns; a data line would need two cells that
+    # spell column names. Whether the header is exactly right is checked below.
+    named = F.size(F.filter("tokens", lambda v: F.array_contains(known, v)))
+    lines = lines.withColumn("is_header", named >= 2)
     headers = (lines.where("is_header").groupBy("file")
                .agg(F.first("tokens").alias("header"), F.count(F.lit(1)).alias("_h")))
     valid = ((F.size("header") == len(names)) & (F.size(F.array_distinct("header")) == len(names))
              & (F.size(F.array_except("header", known)) == 0) & (F.col("_h") == 1))
     headers = headers.withColumn("valid", valid)
-    rejected = headers.where(~F.col("valid")).select("file")
     good = F.broadcast(headers.where("valid").select("file", "header"))
+    # Rejected: a wrong header, or no header line at all.
+    rejected = lines.select("file").distinct().join(good, "file", "left_anti")
     data = lines.where(~F.col("is_header")).select("file", "line").join(good, "file")
     parsed = data.select("header", F.from_csv("line", _fields_schema(len(names)),
                                               {"escape": '"'}).alias("r"))
@@ -101,12 +104,11 @@ def ingest_tracking_weeks(spark: SparkSession, lines: DataFrame, out_dir: str,
              .trigger(availableNow=True).queryName("ingest_tracking_weeks").start())
     run_available(query)
     names = [f.name for f in schema.fields]
-    try:
-        return spark.read.parquet(table).select(*names)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    stored = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(stored).parquet(table).select(*names)
 
 
 def rejected_shards(spark: SparkSession, out_dir: str) -> DataFrame:
     """Paths of shards that were not loaded because of their header."""
-    return spark.read.parquet(f"{out_dir}/rejected").select("file").distinct()
+    return (spark.read.schema("file string, batch_id bigint").parquet(f"{out_dir}/rejected")
+            .select("file").distinct())
