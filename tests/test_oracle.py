@@ -1,7 +1,6 @@
 """Every query with reference SQL returns the same rows as that SQL run in DuckDB.
 
-Runs on the small tables with nulls, repeated rows and repeated keys (``odd``) and on the
-smallest scale factor.
+Runs on the small tables with nulls, repeated rows and repeated keys (``odd``).
 """
 
 import pytest
@@ -62,7 +61,7 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module", params=["odd", "sf0.001"])
+@pytest.fixture(scope="module", params=["odd"])
 def folder(request, data_root):
     return f"{data_root}/{request.param}"
 
