@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playlens.operators import plays as pv
 from playlens.sources.schemas import PLAY_KEY
-from playlens.sources.tables import write_tables
+from playlens.sources.tables import new_run_folder, write_tables
 
 EXPLORER_TABLES = ("frames", "markers", "metrics", "details", "descriptions")
 
@@ -35,14 +35,15 @@ def explorer_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def play_explorer_extract(spark: SparkSession, tables: Mapping[str, DataFrame],
                           out_dir: str) -> DataFrame:
-    """Writes the explorer tables under ``out_dir`` and returns one index row per play:
+    """Writes the explorer tables to a new run folder under ``out_dir`` and returns one index
+    row per play:
     description, direction and field lines, frame range and row count of the replay, and the
     eight play-card rows as an ordered array."""
     parts = explorer_tables(tables)
-    write_tables(parts, out_dir, partition_by={n: ["gameId"] for n in EXPLORER_TABLES})
+    paths = write_tables(parts, new_run_folder(out_dir),
+                         partition_by={n: ["gameId"] for n in EXPLORER_TABLES})
     # Partition values are read back with their stored types, not inferred ones.
-    read = {n: spark.read.schema(parts[n].schema).parquet(f"{out_dir.rstrip('/')}/{n}")
-            for n in EXPLORER_TABLES}
+    read = {n: spark.read.schema(parts[n].schema).parquet(paths[n]) for n in EXPLORER_TABLES}
     replay = read["frames"].groupBy(*PLAY_KEY).agg(
         F.min("frameId").alias("first_frame"), F.max("frameId").alias("last_frame"),
         F.count(F.lit(1)).alias("frame_rows"))

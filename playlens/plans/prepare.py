@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from playlens.operators import tracking as trk
 from playlens.operators.defense import season_pbp
 from playlens.sources.schemas import PLAY_KEY
-from playlens.sources.tables import write_tables
+from playlens.sources.tables import new_run_folder, write_tables
 
 # Columns of the returned cohort tracking (the stored table also keeps jersey numbers).
 CLIPPED_COLUMNS = [c for c in trk.TRACKING_COLUMNS if c != "jerseyNumber"] + [
@@ -61,18 +61,18 @@ def curated_tables(tables: Mapping[str, DataFrame], play_type: str = "run",
 def prepare_tracking(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str,
                      play_type: str = "run", position: str = "RB",
                      season: int = 2022) -> DataFrame:
-    """Writes the ten curated tables under ``out_dir`` (replacing earlier output) and returns
-    the clipped cohort tracking read back from its written copy.
+    """Writes the ten curated tables to a new run folder under ``out_dir`` (superseding
+    earlier runs) and returns the clipped cohort tracking read back from its written copy.
 
     Reading back cuts the lineage: later work starts from stored files, so a rerun after a
-    stop rewrites the same tables and a lost executor never recomputes the whole plan.
+    stop writes the same tables again and a lost executor never recomputes the whole plan.
     """
     curated = curated_tables(tables, play_type, position, season)
     # Tracking tables are laid out by play so later per-play reads skip row groups.
     for name in ("tracking", "tracking_runs"):
         curated[name] = curated[name].sortWithinPartitions(*PLAY_KEY, "frameId")
-    write_tables(curated, out_dir)
-    out = spark.read.parquet(f"{out_dir.rstrip('/')}/tracking_runs")
+    paths = write_tables(curated, new_run_folder(out_dir))
+    out = spark.read.parquet(paths["tracking_runs"])
     return out.select(*CLIPPED_COLUMNS)
 
 

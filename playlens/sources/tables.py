@@ -6,6 +6,8 @@ are pushed into the Parquet scan by Catalyst, so callers select columns and rows
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,15 +103,25 @@ def load_pbp_seasons(spark: SparkSession, folder: str, seasons: Iterable[int] =
     return pbp_play_keys(pbp)
 
 
+def new_run_folder(folder: str) -> str:
+    """A fresh ``run=<time>-<id>`` folder below ``folder`` for one run's output."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{folder.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def write_tables(
     tables: Mapping[str, DataFrame], folder: str,
     partition_by: Mapping[str, Iterable[str]] | None = None,
 ) -> dict[str, str]:
-    """Writes each table to ``<folder>/<name>``, replacing earlier output of that name."""
+    """Writes each table to ``<folder>/<name>`` and returns the paths.
+
+    ``folder`` should be new for each run (see :func:`new_run_folder`): a rerun writes a
+    complete new set that supersedes the earlier one, and nothing earlier is deleted.
+    """
     out: dict[str, str] = {}
     for name, df in tables.items():
         path = f"{folder.rstrip('/')}/{name}"
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         cols = list((partition_by or {}).get(name, ()))
         if cols:
             writer = writer.partitionBy(*cols)
