@@ -17,6 +17,7 @@ T0 = dt.datetime(2022, 9, 8, 20, 0, 0)
 
 
 def frame(game=1, play=1, nfl=None, frame_id=1, event=None, **kw) -> dict:
+    """One made-up tracking row (names, positions and times are invented for tests)."""
     row = {"gameId": game, "playId": play, "nflId": nfl, "frameId": frame_id, "event": event,
            "displayName": "football" if nfl is None else f"P{nfl}", "club": "football" if nfl is None else "AAA",
            "time": T0 + dt.timedelta(milliseconds=100 * frame_id), "playDirection": "right",

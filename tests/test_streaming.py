@@ -71,6 +71,7 @@ def test_label_shares_stream_equals_batch(spark, scratch):
     src, out = f"{scratch}/in", f"{scratch}/out"
     os.makedirs(src)
     base = {c: 3 for c in survey.RATINGS}
+    # Made-up survey returns.
     made_up = [dict(base, file_row=i, id=i, gender="Female" if i % 2 else "Male",
                     customer_type="Loyal Customer", type_of_travel="Business travel", travel_class="Eco",
                     cleanliness=(i % 5), satisfaction="satisfied" if i % 3 else "neutral or dissatisfied")
@@ -105,6 +106,7 @@ def test_shard_ingest_matches_by_name_and_rejects_bad_headers(spark, scratch):
     src, out = f"{scratch}/shards", f"{scratch}/out"
     os.makedirs(src)
     names = [f.name for f in SCHEMAS["tracking"].fields]
+    # A made-up player name with a quote and a comma, to exercise CSV quoting.
     rows = [frame(nfl=7, frame_id=1, displayName='Jo "Quick", Jr'), frame(nfl=None, frame_id=2, s=None)]
 
     def line(values):
