@@ -144,9 +144,14 @@ def cohort_frame_events(tracking: DataFrame, cohort: DataFrame) -> DataFrame:
     return frame_events(tracking).join(cohort.select(*PLAY_KEY), PLAY_KEY, "left_semi")
 
 
+def filter_events(df: DataFrame, events: Sequence[str]) -> DataFrame:
+    """Rows whose ``event`` is one of ``events``; a missing event never matches."""
+    return df.where(F.col("event").isin(list(events)))
+
+
 def start_frames(events: DataFrame, snaps: Sequence[str] = SNAP_EVENTS) -> DataFrame:
     """Earliest snap frame per play, one row per play, as ``start_frame``."""
-    return (events.where(F.col("event").isin(list(snaps)))
+    return (filter_events(events, snaps)
             .groupBy(*PLAY_KEY).agg(F.min("frameId").alias("start_frame")))
 
 
@@ -158,7 +163,7 @@ def end_frames(events: DataFrame, ends: Sequence[str] = END_EVENTS,
     events on one frame give two rows); otherwise one row per play. The window runs over the
     distinct end events of each play, a handful of rows.
     """
-    found = events.where(F.col("event").isin(list(ends))).select(*PLAY_KEY, "frameId", "event").distinct()
+    found = filter_events(events, ends).select(*PLAY_KEY, "frameId", "event").distinct()
     if not keep_ties:
         return found.groupBy(*PLAY_KEY).agg(F.min("frameId").alias("end_frame"))
     first = F.min("frameId").over(Window.partitionBy(*PLAY_KEY))
