@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from playlens.operators import tracking as trk
 from playlens.operators.defense import season_pbp
 from playlens.sources.schemas import PLAY_KEY
-from playlens.sources.tables import new_run_folder, write_tables
+from playlens.sources.tables import new_run_folder
 
 # Columns of the returned cohort tracking (the stored table also keeps jersey numbers).
 CLIPPED_COLUMNS = [c for c in trk.TRACKING_COLUMNS if c != "jerseyNumber"] + [
@@ -64,16 +64,36 @@ def prepare_tracking(spark: SparkSession, tables: Mapping[str, DataFrame], out_d
     """Writes the ten curated tables to a new run folder under ``out_dir`` (superseding
     earlier runs) and returns the clipped cohort tracking read back from its written copy.
 
-    Reading back cuts the lineage: later work starts from stored files, so a rerun after a
-    stop writes the same tables again and a lost executor never recomputes the whole plan.
+    Tables are written in dependency order and the small ones (run keys, cohort, play
+    bounds) are read back before the large ones use them, so the tracking table is scanned
+    once for frame events and once for the clipped and narrowed rows, and no later step
+    recomputes an earlier one. Reading back also cuts the lineage: a lost executor never
+    recomputes the whole plan, and a rerun after a stop writes the same tables again.
     """
-    curated = curated_tables(tables, play_type, position, season)
-    # Tracking tables are laid out by play so later per-play reads skip row groups.
-    for name in ("tracking", "tracking_runs"):
-        curated[name] = curated[name].sortWithinPartitions(*PLAY_KEY, "frameId")
-    paths = write_tables(curated, new_run_folder(out_dir))
-    out = spark.read.parquet(paths["tracking_runs"])
-    return out.select(*CLIPPED_COLUMNS)
+    run = new_run_folder(out_dir)
+
+    def save(name: str, df: DataFrame) -> DataFrame:
+        path = f"{run}/{name}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    tracking = tables["tracking"]
+    pbp22 = save("pbp22", season_pbp(tables["pbp"], season))
+    runs = save("runs", pbp22.where(F.col("play_type") == play_type).select(*PLAY_KEY).distinct())
+    cohort = save("rb_bc_plays", trk.carrier_cohort(tables["plays"], runs, tables["players"], position))
+    events = trk.cohort_frame_events(tracking, cohort)
+    frames = save("frames", trk.play_bounds(trk.start_frames(events), trk.end_frames(events)))
+    keys = cohort.select(*PLAY_KEY)
+    normalized = trk.normalize_tracking(tracking)
+    clipped = trk.momentum(trk.clip_to_bounds(normalized, frames), tables["players"])
+    tracking_runs = save("tracking_runs", clipped.sortWithinPartitions(*PLAY_KEY, "frameId"))
+    save("tracking", normalized.join(keys, PLAY_KEY, "left_semi")
+         .sortWithinPartitions(*PLAY_KEY, "frameId"))
+    save("games", tables["games"].join(cohort.select("gameId").distinct(), "gameId", "left_semi"))
+    save("plays", tables["plays"].join(keys, PLAY_KEY, "left_semi"))
+    save("players", tables["players"])
+    save("tackles", tables["tackles"])
+    return tracking_runs.select(*CLIPPED_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect over the raw tables as views): the clipped cohort tracking.
