@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators.defense import PLAYER_PLAY_MEANS_SQL
-from playlens.operators.tables import row_positions
+from playlens.operators.tables import checkpointed, row_positions
 
 SPAN = 0.3
 GRID = 80
@@ -127,7 +127,7 @@ def loess_curve(points: DataFrame, x: str = "x", y: str = "y", span: float = SPA
     pts = (points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
            .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
     # Cut the lineage: the points are read by several passes below.
-    pts = pts.checkpoint(eager=True)
+    pts = checkpointed(pts)
     stats = pts.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     n = int(stats["n"])
     schema = "grid_index int, x double, fitted double"

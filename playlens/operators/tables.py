@@ -132,6 +132,18 @@ def first_n(df: DataFrame, order_by: Sequence[str], n: int | None = 10000) -> Da
     return df.orderBy(*order_by).limit(n)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back (lineage cut).
+
+    The rows are cached while the checkpoint is written, so the plan runs once rather than
+    once for the action and again for the checkpoint files; the cache is released after.
+    """
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 def row_positions(df: DataFrame, by: Sequence[str], order: Sequence[Column],
                   name: str = "position", partitions: int | None = None) -> DataFrame:
     """Adds a 1-based ``row_number`` within groups ``by`` following ``order``.
@@ -150,7 +162,7 @@ def row_positions(df: DataFrame, by: Sequence[str], order: Sequence[Column],
     staged = (df.repartitionByRange(n, *sort_exprs)
                 .sortWithinPartitions(*sort_exprs)
                 .withColumn("_seq", F.monotonically_increasing_id()))
-    staged = staged.withColumn("_slice", F.shiftrightunsigned("_seq", 33)).checkpoint(eager=True)
+    staged = checkpointed(staged.withColumn("_slice", F.shiftrightunsigned("_seq", 33)))
     slices = (staged.groupBy(*by, "_slice")
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")))
     before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
