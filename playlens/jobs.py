@@ -152,6 +152,10 @@ def field_markers(spark: SparkSession, folder: str) -> DataFrame:
     return plays.field_markers(*_t(spark, folder, "plays", "tracking"))
 
 
+def play_details(spark: SparkSession, folder: str) -> DataFrame:
+    return plays.play_details(*_t(spark, folder, "plays"))
+
+
 def play_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     return plays.play_descriptions(*_t(spark, folder, "tracking", "plays"))
 

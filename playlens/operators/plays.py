@@ -285,3 +285,13 @@ FROM (SELECT DISTINCT gameId, playId FROM tracking) k
 LEFT JOIN (SELECT gameId, playId, min(playDescription) AS description FROM plays GROUP BY gameId, playId) d
   ON k.gameId = d.gameId AND k.playId = d.playId
 """
+
+PLAY_DETAILS_SQL = """
+SELECT DISTINCT gameId, playId, playDescription AS "Play Description", possessionTeam AS "Offensive Team",
+       defensiveTeam AS "Defensive Team", preSnapHomeScore AS "Home Score",
+       preSnapVisitorScore AS "Visitor Score", quarter AS "Quarter", down AS "Down",
+       yardsToGo AS "Yards to Go", gameClock AS "Game Clock", ballCarrierDisplayName AS "Ball Carrier",
+       playResult AS "Yards Gained", offenseFormation AS "Offensive Formation",
+       defendersInTheBox AS "Number of Defenders in the Box"
+FROM plays
+"""

@@ -43,6 +43,7 @@ CASES = {
     "frame_hover_labels": (jobs.frame_hover_labels, plays.FRAME_HOVER_LABELS_SQL),
     "field_markers": (jobs.field_markers, plays.FIELD_MARKERS_SQL),
     "play_descriptions": (jobs.play_descriptions, plays.PLAY_DESCRIPTIONS_SQL),
+    "play_details": (jobs.play_details, plays.PLAY_DETAILS_SQL),
     "clean_survey": (jobs.clean_survey, survey.CLEAN_SURVEY_SQL),
     "survey_histograms": (jobs.survey_histograms, survey.SURVEY_HISTOGRAMS_SQL),
     "survey_category_counts": (jobs.survey_category_counts, survey.SURVEY_CATEGORY_COUNTS_SQL),
