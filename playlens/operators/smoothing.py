@@ -84,7 +84,7 @@ def exact_bandwidths(pts: DataFrame, grid: list[float], q: int) -> list[float |
 
 
 def approx_bandwidths(pts: DataFrame, grid: list[float], q: int, n: int,
-                      levels: int = 2000, accuracy: int = 100000) -> list[float | None]:
+                      levels: int = 1000, accuracy: int = 50000) -> list[float | None]:
     """Bandwidths from a quantile sketch of ``x``: the smallest ``t`` with an estimated
     ``q`` points in ``[x0 - t, x0 + t]`` on the sketch's piecewise-linear CDF."""
     probs = [k / levels for k in range(levels + 1)]
