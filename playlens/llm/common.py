@@ -34,9 +34,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_hash(text: Column) -> Column:
-    """128 bits of a text's content as one string key (null reads as the empty text)."""
-    return F.md5(F.coalesce(text, F.lit("")).cast("binary"))
+#: A join side of up to so many rows of a few numbers each is broadcast; a larger one is joined by key.
+BROADCAST_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """``df``, marked for broadcast if it is small by count; it should be stored or cheap to count."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
 def spread_aggregate(df: DataFrame, keys: Sequence[str], spread: Column, aggregates: dict[str, tuple[str, str]],

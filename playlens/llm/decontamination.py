@@ -12,11 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm.common import stored
-
-#: A lookup table of up to so many rows (about 50 bytes each) is broadcast; a larger one is joined by key.
-BROADCAST_ROWS = 1_000_000
-
+from playlens.llm.common import small_side, stored
 
 def words_of(text: Column) -> Column:
     """Lower-case runs of letters and digits."""
@@ -33,11 +29,6 @@ def shingle_rows(rows: DataFrame, key: Column, text: Column, size: int) -> DataF
     return hashed.where(F.size(words) > 0).select(name, F.explode(runs).alias("hash"))
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
-    """Inner join; the table is broadcast only when its counted rows stay below the bound."""
-    return rows.join(F.broadcast(table) if table.count() <= BROADCAST_ROWS else table, on)
-
-
 def contained_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id",
                     text: str = "text", shingle: int = 5, containment: float = 0.8) -> DataFrame:
     """Pairs of documents and the benchmark items they contain: ``doc_id, item_id, containment``.
@@ -56,11 +47,10 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     members = items.select("_item", "size", F.explode("hashes").alias("hash"))
 
     in_docs = shingle_rows(docs, F.col(doc_id).alias("_doc"), F.col(text), shingle)
-    candidates = stored(lookup(in_docs, sketch, "hash").select("_doc", "_item").distinct(), "benchmark-candidates")
+    candidates = stored(in_docs.join(small_side(sketch), "hash").select("_doc", "_item").distinct(), "benchmark-candidates")
     wanted = candidates.select("_doc").distinct()
-    few = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-    texts = docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text")).join(few, "_doc", "left_semi")
-    found = (lookup(shingle_rows(texts, F.col("_doc"), F.col("_text"), shingle), members, "hash")
+    texts = docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text")).join(small_side(wanted), "_doc", "left_semi")
+    found = (shingle_rows(texts, F.col("_doc"), F.col("_text"), shingle).join(small_side(members), "hash")
              .groupBy("_doc", "_item", "size").agg(F.countDistinct("hash").alias("shared")))
     return (found.join(candidates, ["_doc", "_item"], "left_semi")
             .withColumn("containment", F.col("shared") / F.col("size"))
@@ -72,5 +62,4 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "do
     """The documents that contain no benchmark item; a document without an id is kept."""
     found = contained_items(docs, benchmark, doc_id=doc_id, **options).select(F.col(doc_id).alias("_found")).distinct()
     found = stored(found, "contaminated")
-    few = F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
-    return docs.join(few, docs[doc_id] == few["_found"], "left_anti")
+    return docs.join(small_side(found), F.col(doc_id) == F.col("_found"), "left_anti")

@@ -16,13 +16,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm.common import stored
+from playlens.llm.common import small_side, stored
 from playlens.llm.components import connected_components
 
 POSITION_BITS = 24
 TOP = np.uint64(2**64 - 1)
-#: Up to so many ids (8 bytes each) are broadcast; more are joined by key.
-BROADCAST_ROWS = 1_000_000
 
 
 class WordHashes(dict):
@@ -133,7 +131,7 @@ def one_character_a_word(text: Column) -> Column:
 def verified(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, similarity: float) -> DataFrame:
     """The pairs ``a, b`` whose texts align with at most ``1 - similarity`` edits for each word of the longer."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    spelt = (limited(ends).join(docs.select(F.col(doc_id).alias("id"), text), "id")
+    spelt = (small_side(ends).join(docs.select(F.col(doc_id).alias("id"), text), "id")
              .groupBy("id").agg(F.min(text).alias("t"))
              .select("id", one_character_a_word(F.col("t")).alias("w")))
     spelt = stored(spelt, "aligned-texts")
@@ -144,11 +142,6 @@ def verified(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, similari
     return both.where(F.expr("abs(length(wa) - length(wb)) <= most AND levenshtein(wa, wb, most) >= 0")).select("a", "b")
 
 
-def limited(ids: DataFrame) -> DataFrame:
-    """``ids``, marked for broadcast when their counted rows stay below the bound."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
-
-
 def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8,
                       k: int = 5, minima: int = 2, sketches: int = 20, rounds: int = 2) -> DataFrame:
     """``doc_id, class_id, n_links``: each text with the smallest id of its group of near copies.
@@ -193,9 +186,9 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """The documents without those that are near copies of a kept one; repeated rows are kept once."""
     copies = near_copy_classes(docs, doc_id, text, **options).where(F.col("class_id") != F.col(doc_id)).select(doc_id)
     copies = stored(copies, "copies")
-    rest = docs.join(limited(copies), doc_id, "left_anti").select(*docs.columns)
+    rest = docs.join(small_side(copies), doc_id, "left_anti").select(*docs.columns)
     repeated = stored(docs.groupBy(doc_id).count().where("count > 1").select(doc_id), "repeated-ids")
     if repeated.isEmpty():
         return rest
-    once = rest.join(limited(repeated), doc_id, "left_semi").dropDuplicates([doc_id, text]).select(*docs.columns)
-    return rest.join(limited(repeated), doc_id, "left_anti").select(*docs.columns).unionByName(once)
+    once = rest.join(small_side(repeated), doc_id, "left_semi").dropDuplicates([doc_id, text]).select(*docs.columns)
+    return rest.join(small_side(repeated), doc_id, "left_anti").select(*docs.columns).unionByName(once)

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlens.llm.common import stored
+from playlens.llm.common import small_side, stored
 
 #: The pattern that the rank files' vocabularies were built with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -169,7 +169,7 @@ def training_order(docs: DataFrame, ranks: dict[bytes, int], end_id: int, length
         opener = zstandard.ZstdDecompressor()
         return pa.array([opener.decompress(t.as_py()) for t in tokens], pa.binary())
 
-    placed = (packed.join(parts.select("part", "_before"), "part")
+    placed = (packed.join(small_side(parts.select("part", "_before")), "part")
               .withColumn("slot", slot_of(F.col("_before") + F.col("number"), max(1, total), key))
               .withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int"))
               .select("slot", "shard", "tokens", "n_tokens", "docs"))
