@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.llm import decontamination, language, mixing, near_copies, tokens
+from playlens.llm import decontamination, html_text, language, mixing, near_copies, tokens, warc
 
 #: The rank file below the folder that TOKENIZER_DIR names, and the id that ends a text in it.
 RANK_FILE, END_ID = "byte_bpe_multi_50k.tiktoken", 50256
@@ -56,5 +56,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_order(spark: SparkSession, folder: str) -> DataFrame:
     """Documents in an order that keeps every source at its target weight."""
-    docs = table(spark, folder, "documents").select("doc_id", "source")
-    return mixing.mix_sources(docs)
+    return mixing.mix_sources(table(spark, folder, "documents"))
+
+
+def page_archive_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's record as read back from normalised web archives."""
+    records = warc.archive_pages(table(spark, folder, "pages"))
+    page_id, refers_to = [F.nullif(F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1), F.lit("")).cast("long")
+                          for c in ("record_id", "refers_to")]
+    return records.select(page_id.alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          refers_to.alias("refers_to"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return html_text.extract_text(table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
