@@ -15,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.llm.common import small_side, spread_aggregate, stored, work_dir
+from playlens.llm.common import BROADCAST_ROWS, small_side, spread_aggregate, stored, work_dir
 
 #: Inflated and parsed in pieces of so many compressed bytes.
-PIECE = 1 << 20
+PIECE = 1 << 15
+#: Records are handed on once they take so many bytes together.
+HELD = 1 << 23
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -66,14 +68,14 @@ def write_monolithic(pages: DataFrame, path: str, page_id: str = "page_id", url:
      .write.option("compression", "gzip").option("lineSep", "\r\n").text(path))
 
 
-def inflate(content: bytes) -> Iterator[bytes]:
-    """The inflated pieces of a gzip file, of one or many members."""
-    stream, view = zlib.decompressobj(31), memoryview(content)
-    for at in range(0, len(view), PIECE):
-        data = view[at:at + PIECE]
+def members(content: memoryview) -> Iterator[tuple[int, bytes]]:
+    """``(end, data)`` for the inflated pieces of a gzip file; ``end`` is where a member ends, or 0 inside one."""
+    stream = zlib.decompressobj(31)
+    for at in range(0, len(content), PIECE):
+        data, stop = content[at:at + PIECE], min(at + PIECE, len(content))
         while len(data):
-            yield stream.decompress(data)
-            data = stream.unused_data
+            piece, data = stream.decompress(data), stream.unused_data
+            yield stop - len(data) if stream.eof else 0, piece
             if stream.eof:
                 stream = zlib.decompressobj(31)
 
@@ -122,36 +124,55 @@ def normalise(spark: SparkSession, monolithic: str, path: str) -> None:
     """Writes ``path/archives`` with one gzip member for each record, and its index ``path/index``.
 
     Each archive is read as one value, so its compressed size must fit a task's memory (and stay below
-    2 GB); it is inflated and rewritten piece by piece. The index has a row for each
-    record: ``archive, number, position, length, record_type, record_id, url``.
+    2 GB); it is inflated once and rewritten piece by piece. The index, made from the written archives, has a row
+    for each record: ``archive, position, length, record_type, record_id, url``.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                rows, held, position = [], 0, 0
-                for number, record in enumerate(split_records(inflate(content.as_py()))):
-                    fields, _ = split_head(record)
-                    member = as_member(record)
-                    rows.append({"archive": archive, "number": number, "position": position, "length": len(member),
-                                 "record_type": fields.get("warc-type"), "record_id": fields.get("warc-record-id"),
-                                 "url": fields.get("warc-target-uri"), "member": member})
-                    position, held = position + len(member), held + len(member)
-                    if held > 8 * PIECE:
-                        yield pa.RecordBatch.from_pylist(rows, columns)
+                rows, held = [], 0
+                pieces = (piece for _, piece in members(memoryview(content.as_py())))
+                for number, record in enumerate(split_records(pieces)):
+                    rows.append({"archive": archive, "number": number, "member": as_member(record)[:-1]})
+                    held += len(record)
+                    if held > HELD:
+                        yield pa.RecordBatch.from_pylist(rows, rewritten)
                         rows, held = [], 0
-                yield pa.RecordBatch.from_pylist(rows, columns)
+                yield pa.RecordBatch.from_pylist(rows, rewritten)
 
-    columns = pa.schema([("archive", pa.int32()), ("number", pa.int64()), ("position", pa.int64()), ("length", pa.int64()),
-                         ("record_type", pa.string()), ("record_id", pa.string()), ("url", pa.string()), ("member", pa.binary())])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(monolithic).select(
-        F.regexp_extract("path", r"part-(\d+)", 1).cast("int").alias("archive"), "content")
-    members = stored(files.mapInArrow(run, "archive int, number long, position long, length long, record_type string, "
-                                           "record_id string, url string, member binary"), "members")
-    # Spark's text writer puts a line end after each value: the members' closing zero byte.
-    (members.repartition("archive").sortWithinPartitions("archive", "number")
-     .select("archive", F.expr("cast(substring(member, 1, length(member) - 1) as string)").alias("value"))
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for archive, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                rows, start, head = [], 0, b""
+                for end, piece in members(memoryview(content.as_py())):
+                    if b"\r\n\r\n" not in head:
+                        head += piece
+                    if end and head:
+                        fields, _ = split_head(head)
+                        rows.append({"archive": archive, "position": start, "length": end - start, "record_type": fields.get("warc-type"),
+                                     "record_id": fields.get("warc-record-id"), "url": fields.get("warc-target-uri")})
+                    elif end:  # an empty member belongs to the record before it
+                        rows[-1]["length"] = end - rows[-1]["position"]
+                    if end:
+                        start, head = end, b""
+                yield pa.RecordBatch.from_pylist(rows, described)
+
+    rewritten = pa.schema([("archive", pa.int32()), ("number", pa.int64()), ("member", pa.binary())])
+    described = pa.schema([("archive", pa.int32()), ("position", pa.int64()), ("length", pa.int64()),
+                           ("record_type", pa.string()), ("record_id", pa.string()), ("url", pa.string())])
+    # Spark's text writer puts a line end after each value: here, the zero byte that closes every record's data.
+    (files(spark, monolithic, r"part-(\d+)").mapInArrow(rewrite, "archive int, number long, member binary")
+     .sortWithinPartitions("archive", "number").select("archive", F.col("member").cast("string").alias("value"))
      .write.partitionBy("archive").option("lineSep", "\0").text(f"{path}/archives"))
-    members.drop("member").write.parquet(f"{path}/index")
+    (files(spark, f"{path}/archives", r"archive=(\d+)")
+     .mapInArrow(describe, "archive int, position long, length long, record_type string, record_id string, url string")
+     .write.parquet(f"{path}/index"))
+
+
+def files(spark: SparkSession, path: str, number: str) -> DataFrame:
+    """``archive`` (the number in its path) and ``content`` of each archive file below ``path``."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(path)
+            .select(F.regexp_extract("path", number, 1).cast("int").alias("archive"), "content"))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -166,7 +187,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             for content, entries in zip(batch.column(0), batch.column(1)):
                 view, rows, held = memoryview(content.as_py()), [], 0
                 for entry in entries.as_py():
-                    record = b"".join(inflate(view[entry["position"]:entry["position"] + entry["length"]]))
+                    record = b"".join(p for _, p in members(view[entry["position"]:entry["position"] + entry["length"]]))
                     fields, start = split_head(record)
                     digest, size, payload = fields["warc-payload-digest"].removeprefix("sha1:"), int(fields["payload-length"]), None
                     if fields["warc-type"] != "revisit":
@@ -178,18 +199,18 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                                  "url": fields.get("warc-target-uri"), "refers_to": fields.get("warc-refers-to"),
                                  "payload": payload, "payload_bytes": size, "payload_digest": digest})
                     held += len(record)
-                    if held > 8 * PIECE:
+                    if held > HELD:
                         yield pa.RecordBatch.from_pylist(rows, columns)
                         rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, columns)
 
     columns = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("url", pa.string()), ("refers_to", pa.string()),
                          ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())])
-    index = spark.read.parquet(f"{path}/index").groupBy("archive").agg(
-        F.sort_array(F.collect_list(F.struct("position", "length"))).alias("entries"))
-    files = (spark.read.format("binaryFile").load(f"{path}/archives")
-             .select(F.regexp_extract("path", r"archive=(\d+)", 1).cast("int").alias("archive"), "content"))
-    return files.join(index, "archive").select("content", "entries").mapInArrow(
+    index = spark.read.parquet(f"{path}/index")
+    entries = index.groupBy("archive").agg(F.sort_array(F.collect_list(F.struct("position", "length"))).alias("entries"))
+    if index.count() <= BROADCAST_ROWS:
+        entries = F.broadcast(entries)
+    return files(spark, f"{path}/archives", r"archive=(\d+)").join(entries, "archive").select("content", "entries").mapInArrow(
         run, "record_id string, record_type string, url string, refers_to string, payload binary, payload_bytes long, "
              "payload_digest string")
 
