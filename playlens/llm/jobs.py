@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.llm import decontamination, html_text, language, mixing, near_copies, tokens, warc
+from playlens.llm import decontamination, html_text, language, mixing, near_copies, tokens, vector_copies, warc
 
 #: The rank file below the folder that TOKENIZER_DIR names, and the id that ends a text in it.
 RANK_FILE, END_ID = "byte_bpe_multi_50k.tiktoken", 50256
@@ -71,3 +71,8 @@ def page_archive_digest(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
     return html_text.extract_text(table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def vector_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-copied vectors within each label."""
+    return vector_copies.vector_copy_classes(table(spark, folder, "embeddings"))
