@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.llm import decontamination, html_text, language, mixing, near_copies, tokens, vector_copies, warc
+from playlens.llm import (decontamination, html_text, language, language_model, mixing, near_copies, perplexity, tokens,
+                          vector_copies, warc)
 
 #: The rank file below the folder that TOKENIZER_DIR names, and the id that ends a text in it.
 RANK_FILE, END_ID = "byte_bpe_multi_50k.tiktoken", 50256
@@ -76,3 +77,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def vector_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-copied vectors within each label."""
     return vector_copies.vector_copy_classes(table(spark, folder, "embeddings"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of all documents under a model of six sevenths of them."""
+    part = fold("doc_id", 7)
+    return language_model.score_texts(table(spark, folder, "documents"), held_out=part == 2, tuning=part == 3)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents read like those labelled as good."""
+    good = table(spark, folder, "labels").where("quality = 1")
+    return perplexity.classify_quality(table(spark, folder, "documents"), good)

@@ -144,7 +144,7 @@ def verified(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, similari
 
 def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8,
                       k: int = 5, minima: int = 2, sketches: int = 20, rounds: int = 2) -> DataFrame:
-    """``doc_id, class_id, n_links``: each text with the smallest id of its group of near copies.
+    """``doc_id, class_id, n_links, kept``: each text with the smallest id of its group of near copies.
 
     Texts are compared as lower-case words. Equal texts form a group at once and enter the search
     as one text. Two different texts are linked when their word alignment is at least
@@ -179,7 +179,8 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
              .groupBy("id").agg(F.min("class_id").alias("class_id"), F.max("n_links").alias("n_links")))
     ids = docs.select(doc_id).distinct()
     return ids.join(known, ids[doc_id] == known["id"], "left").select(
-        doc_id, F.coalesce("class_id", doc_id).alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        doc_id, F.coalesce("class_id", doc_id).alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce(F.col("class_id") == F.col(doc_id), F.lit(True)).alias("kept"))
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
