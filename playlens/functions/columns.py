@@ -76,9 +76,13 @@ def fixed_width_bin(value: Column | str, width: int) -> tuple[Column, Column]:
     return index, label
 
 
-def percent(ratio: Column | str, digits: int = 2) -> Column:
-    """Ratio times 100, rounded half to even."""
-    return F.bround(_col(ratio) * 100.0, digits)
+def percent(part: Column | str, whole: Column | str, digits: int = 2) -> Column:
+    """``part`` as a percentage of ``whole``, rounded half to even.
+
+    The part is multiplied first: a ratio such as 23 of 160 has no exact double, and its tie
+    would be lost.
+    """
+    return F.bround(_col(part) * 100.0 / _col(whole), digits)
 
 
 def plain_number(value: Column | str, digits: int = 1) -> Column:

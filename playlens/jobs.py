@@ -18,6 +18,10 @@ from playlens.streaming import jobs as streams
 from playlens.streaming.common import table_stream
 
 
+#: The clean survey job keeps the first so many complete returns.
+CLEAN_SURVEY_ROWS = 10_000
+
+
 def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, n) for n in names]
 
@@ -174,7 +178,7 @@ def _clean(spark: SparkSession, folder: str, keep_row: bool = False) -> DataFram
 
 
 def clean_survey(spark: SparkSession, folder: str) -> DataFrame:
-    return survey.clean_survey(read_table(spark, folder, "survey"))
+    return survey.clean_survey(read_table(spark, folder, "survey"), limit=CLEAN_SURVEY_ROWS)
 
 
 def survey_histograms(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,7 +98,8 @@ def plays_by_clock(plays: DataFrame, chronological: bool = False) -> DataFrame:
     order = [F.col("clock_seconds").desc_nulls_last(), F.col("playId").asc_nulls_last()]
     if chronological:
         order = [F.col("quarter").asc_nulls_last()] + order
-    return row_positions(p, ["gameId", "defensiveTeam"], order, name="position")
+    numbered = row_positions(p, ["gameId", "defensiveTeam"], order, name="position")
+    return numbered.withColumn("position", F.col("position").cast("int"))
 
 
 def play_metrics(plays: DataFrame, games: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ BIN_WIDTHS = (("age", 5), ("flight_distance", 100), ("departure_delay_in_minutes
               ("arrival_delay_in_minutes", 10))
 
 
-def clean_survey(survey: DataFrame, limit: int | None = 10000, keep_row: bool = False,
+def clean_survey(survey: DataFrame, limit: int | None = None, keep_row: bool = False,
                  row: str = "file_row") -> DataFrame:
     """Raw returns to the analysis table.
 
@@ -114,7 +114,7 @@ def label_shares(df: DataFrame, cols: Sequence[str], label: str = LABEL) -> Data
     """
     counts = category_counts(df, cols, label)
     total = F.sum("Count").over(Window.partitionBy("column_name", "value"))
-    return counts.withColumn("Percentage", percent(F.col("Count") / total, 2))
+    return counts.withColumn("Percentage", percent(F.col("Count"), total))
 
 
 SHARE_COLUMNS = (*ZERO_AS_MISSING, "customer_type", "type_of_travel", "travel_class", "gender")

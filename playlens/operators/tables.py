@@ -125,7 +125,7 @@ def leaderboard(df: DataFrame, metric: str, keys: Sequence[str], name: str = "po
     return df.select(F.row_number().over(w).alias(name), *df.columns)
 
 
-def first_n(df: DataFrame, order_by: Sequence[str], n: int | None = 10000) -> DataFrame:
+def first_n(df: DataFrame, order_by: Sequence[str], n: int | None = None) -> DataFrame:
     """The first ``n`` rows by ``order_by`` (all rows when ``n`` is None); a top-k, not a sort."""
     if n is None:
         return df
@@ -171,5 +171,5 @@ def row_positions(df: DataFrame, by: Sequence[str], order: Sequence[Column],
                       F.col("_slice").alias("_sl"), "_first", "_before")
     cond = [staged[c].eqNullSafe(s[f"_b{i}"]) for i, c in enumerate(by)] + [staged["_slice"] == s["_sl"]]
     joined = staged.join(s, on=cond, how="inner")
-    position = (F.col("_seq") - F.col("_first") + F.col("_before") + 1).cast("int")
+    position = (F.col("_seq") - F.col("_first") + F.col("_before") + 1)
     return joined.select(*[staged[c] for c in df.columns], position.alias(name))

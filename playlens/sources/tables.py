@@ -9,6 +9,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +37,13 @@ def load_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[
 
 
 def _blank_to_null(df: DataFrame) -> DataFrame:
-    """Text cells that are empty or blank after trimming become null; NaN doubles become null."""
+    """Text cells are trimmed, and those then empty or ``NA`` become null; NaN doubles become null."""
     exprs: list[Column] = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, T.StringType):
             t = F.trim(c)
-            c = F.when((t == "") | (t == "NA"), F.lit(None).cast("string")).otherwise(c)
+            c = F.when((t == "") | (t == "NA"), F.lit(None).cast("string")).otherwise(t)
         elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             c = F.nanvl(c, F.lit(None).cast(field.dataType))
         exprs.append(c.alias(field.name))
@@ -67,13 +68,23 @@ def read_csv_shards(
     spark: SparkSession, folder: str, contains: str = "tracking_week_",
     schema: T.StructType | None = None,
 ) -> DataFrame:
-    """All CSV files of a folder whose name contains ``contains``, stacked in one scan."""
+    """All CSV files of a folder whose name contains ``contains``, stacked by column name.
+
+    With a schema, every header must name its columns in that order. Without one, files with the same
+    header are read in one scan, and the scans are stacked by name; a column that a file lacks is null.
+    """
     reader = (spark.read.option("header", True).option("escape", '"').option("nullValue", "NA")
               .option("pathGlobFilter", f"*{contains}*"))
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     else:
-        reader = reader.option("inferSchema", True)
+        files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{contains}*").load(folder).select("path")
+        headers: dict[tuple[str, ...], list[str]] = {}
+        for path in sorted(r[0] for r in files.collect()):  # one name for each shard
+            headers.setdefault(tuple(reader.csv(path).columns), []).append(path)
+        scans = [reader.option("inferSchema", True).csv(paths) for paths in headers.values()]
+        if scans:
+            return _blank_to_null(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans))
     return _blank_to_null(reader.csv(folder))
 
 
@@ -84,7 +95,9 @@ def pbp_play_keys(pbp: DataFrame) -> DataFrame:
     a whole number; ``playId`` is ``play_id`` as a whole number. Text that is not a number,
     ``NA``, null or a fraction gives null.
     """
-    game = F.trim(F.col("old_game_id")).try_cast("double")
+    text = F.trim(F.col("old_game_id"))
+    # A cast alone would also read texts such as "2022090800d".
+    game = F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
     return pbp.select(
         whole_number(game).alias("gameId"),
         whole_number(F.col("play_id")).alias("playId"),

@@ -39,7 +39,7 @@ def test_whole_number(spark):
 
 def test_percent_half_even(spark):
     df = one_col(spark, [1 / 3, 2 / 3, 0.00125], "double")
-    assert [r[0] for r in df.select(C.percent("v", 2)).collect()] == [33.33, 66.67, 0.12]
+    assert [r[0] for r in df.select(C.percent("v", F.lit(1))).collect()] == [33.33, 66.67, 0.12]
 
 
 def test_plain_number_and_labels(spark):
