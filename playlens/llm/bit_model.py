@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Bits of table address for each predictor: last 1, 2, 3 and 4 bytes, and the word so far.
-ADDRESS_BITS = (20, 20, 20, 21, 22)
+ADDRESS_BITS = (20, 20, 20, 21, 21)
 OFFSETS = np.cumsum([0] + [1 << b for b in ADDRESS_BITS])
 SLOTS = int(OFFSETS[-1])
 INPUTS = len(ADDRESS_BITS) + 1
