@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlens import sources
-from playlens.operators import defense, plays, smoothing, survey, tracking
+from playlens.operators import defense, plays, pursuit, smoothing, survey, survey_export, tracking
 from playlens.plans import explorer, prepare
 from playlens.session import fingerprint, shared_dir
 from playlens.sources.tables import read_table
@@ -72,6 +72,14 @@ def box_count_report(spark: SparkSession, folder: str) -> DataFrame:
     return defense.box_count_report(*_t(spark, folder, "tracking", "plays"))
 
 
+def defender_report(spark: SparkSession, folder: str) -> DataFrame:
+    return defense.defender_report(*_t(spark, folder, "tackles", "players", "plays", "pbp"))
+
+
+def defense_weekly_form(spark: SparkSession, folder: str) -> DataFrame:
+    return defense.defense_weekly_form(*_t(spark, folder, "tackles", "plays", "pbp", "games"))
+
+
 # Tracking ---------------------------------------------------------------------------------
 
 def load_pbp_seasons(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,18 +120,35 @@ def end_frames(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def play_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    return tracking.bounds_from_tracking(*_t(spark, folder, "tracking"))
+    return tracking.play_bounds(*_t(spark, folder, "tracking"))
 
 
 def tracking_in_play(spark: SparkSession, folder: str) -> DataFrame:
     return tracking.tracking_in_play(*_t(spark, folder, "tracking"))
 
 
+def _curated_dir(spark: SparkSession, folder: str) -> str:
+    return shared_dir(spark, "curated", "running_back_runs", fingerprint(folder))
+
+
 def prepare_tracking(spark: SparkSession, folder: str) -> DataFrame:
     names = ("games", "plays", "players", "tackles", "tracking", "pbp")
     tables = dict(zip(names, _t(spark, folder, *names)))
-    out_dir = shared_dir(spark, "curated", "running_back_runs", fingerprint(folder))
-    return prepare.prepare_tracking(spark, tables, out_dir)
+    return prepare.prepare_tracking(spark, tables, _curated_dir(spark, folder))
+
+
+def publish_curated_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepares and publishes the curated tables, then counts what a reader of them finds."""
+    prepare_tracking(spark, folder)
+    return prepare.table_report(prepare.current_tables(spark, _curated_dir(spark, folder)))
+
+
+def defender_separation(spark: SparkSession, folder: str) -> DataFrame:
+    return pursuit.defender_separation(*_t(spark, folder, "tracking", "plays"))
+
+
+def tackle_momentum(spark: SparkSession, folder: str) -> DataFrame:
+    return pursuit.tackle_momentum(*_t(spark, folder, "tracking", "plays", "players", "pbp", "tackles"))
 
 
 # Play explorer ----------------------------------------------------------------------------
@@ -156,6 +181,10 @@ def field_markers(spark: SparkSession, folder: str) -> DataFrame:
     return plays.field_markers(*_t(spark, folder, "plays", "tracking"))
 
 
+def field_marker_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return plays.field_marker_labels(*_t(spark, folder, "plays", "tracking"))
+
+
 def play_details(spark: SparkSession, folder: str) -> DataFrame:
     return plays.play_details(*_t(spark, folder, "plays"))
 
@@ -181,6 +210,10 @@ def clean_survey(spark: SparkSession, folder: str) -> DataFrame:
     return survey.clean_survey(read_table(spark, folder, "survey"), limit=CLEAN_SURVEY_ROWS)
 
 
+def clean_survey_export(spark: SparkSession, folder: str) -> DataFrame:
+    return survey_export.clean_survey_export(read_table(spark, folder, "survey_export"))
+
+
 def survey_histograms(spark: SparkSession, folder: str) -> DataFrame:
     return survey.survey_histograms(_clean(spark, folder))
 

@@ -99,14 +99,12 @@ def defensive_impact_by_play_type(tackles: DataFrame, plays: DataFrame, pbp: Dat
     display order of the team axis.
     """
     by_type = _impact(weighted_facts(tackles, plays, pbp, season), ["defensiveTeam", "play_type"])
-    # The team list is an aggregate (one row per team), so a global window over it is tiny.
-    teams = (by_type.select("defensiveTeam").distinct()
-             .withColumn("team_order", F.row_number().over(
-                 Window.orderBy(F.asc_nulls_last("defensiveTeam")))))
-    kept = by_type.where(F.col("play_type").isNotNull() & (F.col("play_type") != "no_play"))
-    return (kept.join(teams, kept["defensiveTeam"].eqNullSafe(teams["defensiveTeam"]))
-            .select(kept["defensiveTeam"], "play_type", "total_negative_epa", "total_plays",
-                    "avg_DIR", F.col("team_order").cast("int").alias("team_order")))
+    # One row per team and play type, so a global window over them is tiny.
+    order = F.dense_rank().over(Window.orderBy(F.asc_nulls_last("defensiveTeam")))
+    return (by_type.withColumn("team_order", order)
+            .where(F.col("play_type").isNotNull() & (F.col("play_type") != "no_play"))
+            .select("defensiveTeam", "play_type", "total_negative_epa", "total_plays", "avg_DIR",
+                    "team_order"))
 
 
 def defense_leaderboard(tackles: DataFrame, plays: DataFrame, pbp: DataFrame,
@@ -118,6 +116,49 @@ def defense_leaderboard(tackles: DataFrame, plays: DataFrame, pbp: DataFrame,
                          "total_negative_epa", "total_plays", "avg_DIR")
 
 
+def rated_plays(plays: DataFrame, pbp: DataFrame, season: int = SEASON) -> DataFrame:
+    """Plays of the season with known EPA, once each, with ``negative`` 1 where it is below 0."""
+    known = plays.where(F.col("expectedPointsAdded").isNotNull())
+    return (known.select(*PLAY_KEY, "defensiveTeam", negative_epa_flag().alias("negative")).distinct()
+            .join(season_pbp(pbp, season).select(*PLAY_KEY), PLAY_KEY, "left_semi"))
+
+
+def defender_report(tackles: DataFrame, players: DataFrame, plays: DataFrame, pbp: DataFrame,
+                    season: int = SEASON) -> DataFrame:
+    """Per defender: plays with a tackle record, the sums of its marks, and the share of rated
+    plays on which the offence lost expected points (null without rated plays).
+
+    A defender's repeated records of one play count once.
+    """
+    records = tackles.dropDuplicates([*PLAY_KEY, "nflId"])
+    rated = rated_plays(plays, pbp, season).select(*PLAY_KEY, "negative")
+    totals = records.join(rated, PLAY_KEY, "left").groupBy("nflId").agg(
+        F.count(F.lit(1)).alias("total_plays"), F.sum("tackle").alias("tackles"),
+        F.sum("assist").alias("assists"), F.sum("forcedFumble").alias("forced_fumbles"),
+        F.sum("pff_missedTackle").alias("missed_tackles"), F.avg("negative").alias("avg_DIR"))
+    names = players.select("nflId", "displayName", "position")
+    return totals.join(names, "nflId", "left").select(
+        "nflId", "displayName", "position", "total_plays", "tackles", "assists", "forced_fumbles",
+        "missed_tackles", "avg_DIR")
+
+
+def defense_weekly_form(tackles: DataFrame, plays: DataFrame, pbp: DataFrame, games: DataFrame,
+                        season: int = SEASON) -> DataFrame:
+    """Impact rate of each defence per week and over the season so far, each play counted once.
+
+    The running totals are taken over one row per team and week.
+    """
+    tackled = rated_plays(plays, pbp, season).join(tackles.select(*PLAY_KEY), PLAY_KEY, "left_semi")
+    weekly = (tackled.join(games.select("gameId", "week"), "gameId")
+              .groupBy("defensiveTeam", "week")
+              .agg(F.sum("negative").alias("total_negative_epa"), F.count(F.lit(1)).alias("total_plays")))
+    so_far = Window.partitionBy("defensiveTeam").orderBy("week")
+    return weekly.select(
+        "defensiveTeam", "week", "total_negative_epa", "total_plays",
+        (F.col("total_negative_epa") / F.col("total_plays")).alias("avg_DIR"),
+        (F.sum("total_negative_epa").over(so_far) / F.sum("total_plays").over(so_far)).alias("season_DIR"))
+
+
 def negative_epa_rate(plays: DataFrame) -> DataFrame:
     """Share of plays with negative EPA per box count and offensive formation.
 
@@ -277,6 +318,35 @@ SELECT CAST(row_number() OVER (ORDER BY avg_DIR DESC NULLS LAST, defensiveTeam A
 FROM d
 """
 
+_RATED_PLAYS_SQL = f"""
+SELECT DISTINCT gameId, playId, defensiveTeam, CASE WHEN expectedPointsAdded < 0 THEN 1 ELSE 0 END AS negative
+FROM plays p
+WHERE expectedPointsAdded IS NOT NULL
+  AND EXISTS (SELECT 1 FROM ({PBP_KEYS_SQL}) b WHERE b.gameId = p.gameId AND b.playId = p.playId)
+"""
+
+DEFENDER_REPORT_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM tackles), r AS ({_RATED_PLAYS_SQL})
+SELECT t.nflId, min(p.displayName) AS displayName, min(p.position) AS position,
+       count(*) AS total_plays, CAST(sum(tackle) AS BIGINT) AS tackles, CAST(sum(assist) AS BIGINT) AS assists,
+       CAST(sum(forcedFumble) AS BIGINT) AS forced_fumbles,
+       CAST(sum(pff_missedTackle) AS BIGINT) AS missed_tackles, avg(r.negative) AS avg_DIR
+FROM t LEFT JOIN r ON t.gameId = r.gameId AND t.playId = r.playId LEFT JOIN players p ON t.nflId = p.nflId
+GROUP BY t.nflId
+"""
+
+DEFENSE_WEEKLY_FORM_SQL = f"""
+WITH r AS (
+  SELECT r.*, g.week FROM ({_RATED_PLAYS_SQL}) r JOIN games g ON r.gameId = g.gameId
+  WHERE EXISTS (SELECT 1 FROM tackles t WHERE t.gameId = r.gameId AND t.playId = r.playId))
+SELECT w.defensiveTeam, w.week, CAST(sum(r.negative) FILTER (r.week = w.week) AS BIGINT) AS total_negative_epa,
+       count(*) FILTER (r.week = w.week) AS total_plays,
+       avg(r.negative) FILTER (r.week = w.week) AS avg_DIR, avg(r.negative) AS season_DIR
+FROM (SELECT DISTINCT defensiveTeam, week FROM r) w
+JOIN r ON r.defensiveTeam = w.defensiveTeam AND r.week <= w.week
+GROUP BY w.defensiveTeam, w.week
+"""
+
 NEGATIVE_EPA_RATE_SQL = """
 SELECT defendersInTheBox, offenseFormation,
        avg(CASE WHEN expectedPointsAdded IS NULL THEN NULL WHEN expectedPointsAdded < 0 THEN 1 ELSE 0 END) AS success_rate,

@@ -20,8 +20,7 @@ from playlens.functions.columns import (
     row_label,
     score_line,
 )
-from playlens.operators.tables import row_positions
-from playlens.operators.tracking import FIELD_LENGTH, normalize_coordinates
+from playlens.operators.tracking import FIELD_LENGTH, normalize_coordinates, with_player
 from playlens.sources.schemas import PLAY_KEY
 
 NO_DESCRIPTION = "No play description available."
@@ -32,6 +31,9 @@ METRICS = (
     (5, "Quarter"), (6, "Down"), (7, "Yards to Go"), (8, "Game Clock"),
 )
 
+# Marker lines: name, column of the field markers, colour.
+MARKERS = (("scrimmage", "scrimmage_line", "blue"), ("first_down", "first_down_line", "yellow"))
+
 # Play detail columns under their display names.
 DETAIL_NAMES = (
     ("playDescription", "Play Description"), ("possessionTeam", "Offensive Team"),
@@ -88,9 +90,8 @@ def plays_by_clock(plays: DataFrame, chronological: bool = False) -> DataFrame:
     """Each defence's plays in a game by time left on the clock, most time first.
 
     The clock is read as ``M:SS``/``MM:SS`` seconds; by default the quarter is ignored, as
-    the explorer lists plays; ``chronological=True`` orders by quarter first. Positions are
-    numbered with :func:`row_positions`, so a game with very many plays is still spread
-    over many tasks.
+    the explorer lists plays; ``chronological=True`` orders by quarter first. A window group
+    holds one defence's plays of one game, which the game's length bounds.
     """
     p = plays.select("gameId", "defensiveTeam", "playId", "quarter", "gameClock").distinct()
     p = p.withColumns({"clock_seconds": clock_seconds("gameClock"),
@@ -98,8 +99,8 @@ def plays_by_clock(plays: DataFrame, chronological: bool = False) -> DataFrame:
     order = [F.col("clock_seconds").desc_nulls_last(), F.col("playId").asc_nulls_last()]
     if chronological:
         order = [F.col("quarter").asc_nulls_last()] + order
-    numbered = row_positions(p, ["gameId", "defensiveTeam"], order, name="position")
-    return numbered.withColumn("position", F.col("position").cast("int"))
+    return p.withColumn("position", F.row_number().over(
+        Window.partitionBy("gameId", "defensiveTeam").orderBy(*order)))
 
 
 def play_metrics(plays: DataFrame, games: DataFrame) -> DataFrame:
@@ -135,8 +136,7 @@ def play_frames(tracking: DataFrame, plays: DataFrame, players: DataFrame) -> Da
     colour, team and position; one output row per tracking row."""
     t = normalize_coordinates(tracking).select(*PLAY_KEY, "frameId", "time", "nflId",
                                                "displayName", "club", "x", "y")
-    j = (t.join(play_teams(plays), PLAY_KEY, "left")
-         .join(players.select("nflId", "position"), "nflId", "left"))
+    j = with_player(t.join(play_teams(plays), PLAY_KEY, "left"), players, "position")
     ball = F.col("nflId").isNull()
     defense = F.col("club") == F.col("_defense")
     offense = F.col("club") == F.col("_offense")
@@ -182,6 +182,15 @@ def field_markers(plays: DataFrame, tracking: DataFrame, length: float = FIELD_L
                     clamp(line + F.col("yardsToGo"), lo, hi).cast("int").alias("first_down_line"))
 
 
+def field_marker_labels(plays: DataFrame, tracking: DataFrame) -> DataFrame:
+    """The two marker lines of each play as drawing inputs: position, colour and yard-line text."""
+    markers = F.array(*[
+        F.struct(F.lit(marker).alias("marker"), F.col(line).alias("x"), F.lit(color).alias("color"),
+                 row_label([("Yardline", line)]).alias("label"))
+        for marker, line, color in MARKERS])
+    return field_markers(plays, tracking).select(*PLAY_KEY, F.inline(markers))
+
+
 def play_descriptions(tracking: DataFrame, plays: DataFrame) -> DataFrame:
     """Description of every tracked play (least text among its plays rows), or a fallback."""
     keys = tracking.select(*PLAY_KEY).distinct()
@@ -280,6 +289,14 @@ SELECT gameId, playId, play_direction,
 FROM l
 """
 
+FIELD_MARKER_LABELS_SQL = f"""
+WITH m AS ({FIELD_MARKERS_SQL}),
+l AS (
+  SELECT gameId, playId, 'scrimmage' AS marker, scrimmage_line AS x, 'blue' AS color FROM m
+  UNION ALL SELECT gameId, playId, 'first_down', first_down_line, 'yellow' FROM m)
+SELECT *, 'Yardline: ' || coalesce(CAST(x AS VARCHAR), 'NA') AS label FROM l
+"""
+
 PLAY_DESCRIPTIONS_SQL = """
 SELECT k.gameId, k.playId, coalesce(d.description, 'No play description available.') AS description
 FROM (SELECT DISTINCT gameId, playId FROM tracking) k

@@ -90,15 +90,28 @@ def normalize_tracking(tracking: DataFrame) -> DataFrame:
     return out.select(*tracking.columns, *MOTION_COLUMNS)
 
 
+def with_player(tracking: DataFrame, players: DataFrame, column: str) -> DataFrame:
+    """Tracking rows with one column of their player, null for the ball and unknown players.
+
+    The ball's rows have no player id. They get spread negative join keys, so that a sort-merge
+    join doesn't send all of them to one task; the ``_is_player`` flag keeps them from matching.
+    """
+    spread = -1 - F.pmod(F.xxhash64(*PLAY_KEY, "frameId"), F.lit(4096))
+    rows = tracking.withColumns({"_player": F.coalesce("nflId", spread),
+                                 "_is_player": F.col("nflId").isNotNull()})
+    known = players.select(F.col("nflId").alias("_player"), F.lit(True).alias("_is_player"),
+                           F.col(column).alias("_value"))
+    return (rows.join(known, ["_player", "_is_player"], "left")
+            .select(*tracking.columns, F.col("_value").alias(column)))
+
+
 def momentum(tracking: DataFrame, players: DataFrame) -> DataFrame:
     """Adds the player's ``weight`` and momentum ``m_x = s_x * weight``, ``m_y = s_y * weight``.
 
     ``players`` holds one row per player; the planner broadcasts it when its measured size
     is under the broadcast threshold and sort-merges otherwise.
     """
-    weights = players.select("nflId", "weight")
-    joined = tracking.join(weights, "nflId", "left")
-    return (joined.select(*tracking.columns, "weight")
+    return (with_player(tracking, players, "weight")
             .withColumns({"m_x": F.col("s_x") * F.col("weight"),
                           "m_y": F.col("s_y") * F.col("weight")}))
 
@@ -171,14 +184,21 @@ def end_frames(events: DataFrame, ends: Sequence[str] = END_EVENTS,
             .select(*PLAY_KEY, "end_frame"))
 
 
-def play_bounds(starts: DataFrame, ends: DataFrame) -> DataFrame:
-    """Full outer pairing of start and end frames on the play key."""
-    return starts.join(ends, PLAY_KEY, "full").select(*PLAY_KEY, "start_frame", "end_frame")
-
+def play_bounds(events: DataFrame, snaps: Sequence[str] = SNAP_EVENTS,
+                ends: Sequence[str] = END_EVENTS) -> DataFrame:
+    """Start and end frame of every play that has either, in one pass over frame events.
 
-def bounds_from_tracking(tracking: DataFrame) -> DataFrame:
-    """Start and end frames of every play of a tracking table."""
-    return play_bounds(start_frames(tracking), end_frames(tracking))
+    They are those of :func:`start_frames` and :func:`end_frames`: a play repeats once per
+    distinct end event on its end frame. ``events`` may be a tracking table. The set of end
+    events that a play gathers holds a handful of items.
+    """
+    end_event = F.when(F.col("event").isin(list(ends)), F.struct("frameId", "event"))
+    found = filter_events(events, [*snaps, *ends]).groupBy(*PLAY_KEY).agg(
+        F.min(F.when(F.col("event").isin(list(snaps)), F.col("frameId"))).alias("start_frame"),
+        F.collect_set(end_event).alias("_ends"))
+    first = F.array_min("_ends")["frameId"]
+    tied = F.filter("_ends", lambda e: e["frameId"] == first)
+    return found.select(*PLAY_KEY, "start_frame", F.explode_outer(tied["frameId"]).alias("end_frame"))
 
 
 def clip_to_bounds(tracking: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -195,7 +215,7 @@ def clip_to_bounds(tracking: DataFrame, bounds: DataFrame) -> DataFrame:
 
 def tracking_in_play(tracking: DataFrame) -> DataFrame:
     """Every play's tracking clipped to the frames from its snap to its end event."""
-    return clip_to_bounds(tracking, bounds_from_tracking(tracking))
+    return clip_to_bounds(tracking, play_bounds(tracking))
 
 
 # Reference SQL (DuckDB dialect over the raw tables as views).

@@ -8,6 +8,7 @@ frame events map-side, and joins the play bounds back to tracking on the play ke
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from playlens.operators import tracking as trk
 from playlens.operators.defense import season_pbp
 from playlens.sources.schemas import PLAY_KEY
-from playlens.sources.tables import new_run_folder
+from playlens.sources.tables import current_run, new_run_folder, publish_run, read_tables
 
 # Columns of the returned cohort tracking (the stored table also keeps jersey numbers).
 CLIPPED_COLUMNS = [c for c in trk.TRACKING_COLUMNS if c != "jerseyNumber"] + [
@@ -23,46 +24,17 @@ CLIPPED_COLUMNS = [c for c in trk.TRACKING_COLUMNS if c != "jerseyNumber"] + [
 
 CURATED_TABLES = ("games", "plays", "players", "tackles", "tracking", "tracking_runs", "frames",
                   "pbp22", "runs", "rb_bc_plays")
-
-
-def curated_tables(tables: Mapping[str, DataFrame], play_type: str = "run",
-                   position: str = "RB", season: int = 2022) -> dict[str, DataFrame]:
-    """The ten curated tables, as lazy DataFrames.
-
-    ``tracking`` is normalised (every offence moves right, motion components added);
-    ``frames`` holds the start and end frame of every cohort play (ties of end events
-    repeat a play); ``tracking_runs`` is cohort tracking clipped to those frames, with the
-    player's weight and momentum. ``games``, ``plays`` and ``tracking`` are narrowed to the
-    cohort; ``players`` and ``tackles`` pass whole.
-    """
-    tracking = trk.normalize_tracking(tables["tracking"])
-    pbp22 = season_pbp(tables["pbp"], season)
-    runs = pbp22.where(F.col("play_type") == play_type).select(*PLAY_KEY).distinct()
-    cohort = trk.carrier_cohort(tables["plays"], runs, tables["players"], position)
-    events = trk.cohort_frame_events(tables["tracking"], cohort)
-    frames = trk.play_bounds(trk.start_frames(events), trk.end_frames(events))
-    clipped = trk.clip_to_bounds(tracking, frames)
-    tracking_runs = trk.momentum(clipped, tables["players"])
-    keys = cohort.select(*PLAY_KEY)
-    return {
-        "games": tables["games"].join(cohort.select("gameId").distinct(), "gameId", "left_semi"),
-        "plays": tables["plays"].join(keys, PLAY_KEY, "left_semi"),
-        "players": tables["players"],
-        "tackles": tables["tackles"],
-        "tracking": tracking.join(keys, PLAY_KEY, "left_semi"),
-        "tracking_runs": tracking_runs,
-        "frames": frames,
-        "pbp22": pbp22,
-        "runs": runs,
-        "rb_bc_plays": cohort,
-    }
+WITHOUT_PLAYS = ("games", "players", "pbp22")
 
 
 def prepare_tracking(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str,
                      play_type: str = "run", position: str = "RB",
                      season: int = 2022) -> DataFrame:
-    """Writes the ten curated tables to a new run folder under ``out_dir`` (superseding
-    earlier runs) and returns the clipped cohort tracking read back from its written copy.
+    """Publishes the ten curated tables under ``out_dir`` and returns the clipped cohort tracking
+    read back from its written copy.
+
+    They go to a new run folder, which becomes the current set once all ten are complete: a run
+    that stops halfway changes nothing for readers (see :func:`current_tables`).
 
     Tables are written in dependency order and the small ones (run keys, cohort, play
     bounds) are read back before the large ones use them, so the tracking table is scanned
@@ -82,7 +54,7 @@ def prepare_tracking(spark: SparkSession, tables: Mapping[str, DataFrame], out_d
     runs = save("runs", pbp22.where(F.col("play_type") == play_type).select(*PLAY_KEY).distinct())
     cohort = save("rb_bc_plays", trk.carrier_cohort(tables["plays"], runs, tables["players"], position))
     events = trk.cohort_frame_events(tracking, cohort)
-    frames = save("frames", trk.play_bounds(trk.start_frames(events), trk.end_frames(events)))
+    frames = save("frames", trk.play_bounds(events))
     keys = cohort.select(*PLAY_KEY)
     normalized = trk.normalize_tracking(tracking)
     clipped = trk.momentum(trk.clip_to_bounds(normalized, frames), tables["players"])
@@ -93,9 +65,29 @@ def prepare_tracking(spark: SparkSession, tables: Mapping[str, DataFrame], out_d
     save("plays", tables["plays"].join(keys, PLAY_KEY, "left_semi"))
     save("players", tables["players"])
     save("tackles", tables["tackles"])
+    publish_run(spark, out_dir, run)
     return tracking_runs.select(*CLIPPED_COLUMNS)
 
 
+def current_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The ten tables of the last completed run."""
+    return read_tables(spark, current_run(spark, out_dir), CURATED_TABLES)
+
+
+def table_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table: its rows and its distinct plays (null where rows aren't about tracked plays).
+
+    A play is counted by its whole key, so a missing part is a value like others.
+    """
+    def counts(name: str, df: DataFrame) -> DataFrame:
+        has_plays = name not in WITHOUT_PLAYS
+        plays = F.count_distinct(F.struct(*PLAY_KEY)) if has_plays else F.lit(None).cast("bigint")
+        return df.agg(F.count(F.lit(1)).alias("row_count"), plays.alias("play_count")).select(
+            F.lit(name).alias("table_name"), "row_count", "play_count")
+
+    return reduce(DataFrame.unionAll, [counts(name, df) for name, df in tables.items()])
+
+
 # Reference SQL (DuckDB dialect over the raw tables as views): the clipped cohort tracking.
 PREPARE_TRACKING_SQL = f"""
 WITH cohort AS ({trk.RB_CARRIER_COHORT_SQL}),
@@ -124,3 +116,24 @@ JOIN b ON n.gameId = b.gameId AND n.playId = b.playId
 LEFT JOIN players p ON n.nflId = p.nflId
 WHERE n.frameId BETWEEN b.start_frame AND b.end_frame
 """
+
+_COHORT = f"SELECT DISTINCT gameId, playId FROM ({trk.RB_CARRIER_COHORT_SQL})"
+_CURATED_KEYS = {
+    "plays": f"SELECT gameId, playId FROM plays SEMI JOIN ({_COHORT}) c USING (gameId, playId)",
+    "tackles": "SELECT gameId, playId FROM tackles",
+    "tracking": f"SELECT gameId, playId FROM tracking SEMI JOIN ({_COHORT}) c USING (gameId, playId)",
+    "tracking_runs": f"SELECT gameId, playId FROM ({PREPARE_TRACKING_SQL})",
+    "frames": f"SELECT gameId, playId FROM ({trk.PLAY_BOUNDS_SQL}) SEMI JOIN ({_COHORT}) c USING (gameId, playId)",
+    "runs": trk.RUN_PLAY_KEYS_SQL,
+    "rb_bc_plays": f"SELECT gameId, playId FROM ({trk.RB_CARRIER_COHORT_SQL})",
+}
+
+# Rows and distinct plays of each curated table.
+CURATED_REPORT_SQL = " UNION ALL ".join([
+    f"SELECT 'games' AS table_name, count(*) AS row_count, CAST(NULL AS BIGINT) AS play_count "
+    f"FROM games WHERE gameId IN (SELECT gameId FROM ({_COHORT}))",
+    "SELECT 'players', count(*), NULL FROM players",
+    "SELECT 'pbp22', count(*), NULL FROM pbp WHERE season = 2022",
+    *[f"SELECT '{name}', count(*), count(DISTINCT (gameId, playId)) FROM ({sql})"
+      for name, sql in _CURATED_KEYS.items()],
+])

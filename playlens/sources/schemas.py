@@ -1,4 +1,4 @@
-"""Declared schemas of the seven raw tables, so no job depends on type guessing."""
+"""Declared schemas of the raw tables, so no job depends on type guessing."""
 
 from __future__ import annotations
 
@@ -65,6 +65,8 @@ SURVEY = _struct(
     "departure_delay_in_minutes INT, arrival_delay_in_minutes DOUBLE, satisfaction STRING"
 )
 
+SURVEY_EXPORT = _struct("line_id BIGINT, file_id BIGINT, line_number INT, line STRING")
+
 SCHEMAS: dict[str, T.StructType] = {
     "games": GAMES,
     "plays": PLAYS,
@@ -73,6 +75,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "tracking": TRACKING,
     "pbp": PBP,
     "survey": SURVEY,
+    "survey_export": SURVEY_EXPORT,
 }
 
 PLAY_KEY = ["gameId", "playId"]

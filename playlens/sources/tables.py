@@ -70,22 +70,26 @@ def read_csv_shards(
 ) -> DataFrame:
     """All CSV files of a folder whose name contains ``contains``, stacked by column name.
 
-    With a schema, every header must name its columns in that order. Without one, files with the same
-    header are read in one scan, and the scans are stacked by name; a column that a file lacks is null.
+    A shard is one file, or a folder of part files as Spark writes it. Files with the same header are
+    read in one scan, and the scans are stacked by name; a column that a file lacks is null. With a
+    schema, the result has its columns and types (a column outside it raises); without one, types are
+    inferred. Only file names and headers pass through the driver.
     """
+    paths = f"{folder.rstrip('/')}/*{contains}*"
+    files = spark.read.format("binaryFile").load(paths).select("path")
     reader = (spark.read.option("header", True).option("escape", '"').option("nullValue", "NA")
-              .option("pathGlobFilter", f"*{contains}*"))
+              .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True))
+    headers: dict[tuple[str, ...], list[str]] = {}
+    for path in sorted(r[0] for r in files.collect()):
+        headers.setdefault(tuple(reader.csv(path).columns), []).append(path)
+    scans = []
+    for names, shards in headers.items():
+        typed = (reader.option("inferSchema", True) if schema is None
+                 else reader.schema(T.StructType([schema[n] for n in names])))
+        scans.append(typed.csv(shards))
     if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
-    else:
-        files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{contains}*").load(folder).select("path")
-        headers: dict[tuple[str, ...], list[str]] = {}
-        for path in sorted(r[0] for r in files.collect()):  # one name for each shard
-            headers.setdefault(tuple(reader.csv(path).columns), []).append(path)
-        scans = [reader.option("inferSchema", True).csv(paths) for paths in headers.values()]
-        if scans:
-            return _blank_to_null(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans))
-    return _blank_to_null(reader.csv(folder))
+        scans.insert(0, spark.createDataFrame([], schema))
+    return _blank_to_null(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans))
 
 
 def pbp_play_keys(pbp: DataFrame) -> DataFrame:
@@ -122,6 +126,22 @@ def new_run_folder(folder: str) -> str:
     return f"{folder.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def publish_run(spark: SparkSession, folder: str, run: str) -> None:
+    """Makes ``run`` the current set of ``folder``; call it once all of the run's tables are written.
+
+    Each call adds one small file to ``<folder>/published``. It appears as a whole or not at all, so
+    readers find either the earlier set or the new one, complete.
+    """
+    entry = spark.createDataFrame([(run, time.time_ns())], "run string, published bigint")
+    entry.coalesce(1).write.mode("append").parquet(f"{folder.rstrip('/')}/published")
+
+
+def current_run(spark: SparkSession, folder: str) -> str:
+    """The folder of the run published last."""
+    runs = spark.read.schema("run string, published bigint").parquet(f"{folder.rstrip('/')}/published")
+    return runs.agg(F.max_by("run", "published")).first()[0]
+
+
 def write_tables(
     tables: Mapping[str, DataFrame], folder: str,
     partition_by: Mapping[str, Iterable[str]] | None = None,

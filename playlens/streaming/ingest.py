@@ -71,7 +71,7 @@ def decode_batch(batch: DataFrame, schema: T.StructType = TRACKING) -> tuple[Dat
     valid = ((F.size("header") == len(names)) & (F.size(F.array_distinct("header")) == len(names))
              & (F.size(F.array_except("header", known)) == 0) & (F.col("_h") == 1))
     headers = headers.withColumn("valid", valid)
-    good = F.broadcast(headers.where("valid").select("file", "header"))
+    good = headers.where("valid").select("file", "header")
     # Rejected: a wrong header, or no header line at all.
     rejected = lines.select("file").distinct().join(good, "file", "left_anti")
     data = lines.where(~F.col("is_header")).select("file", "line").join(good, "file")

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 
 import duckdb
 
-RAW_TABLES = ("games", "plays", "players", "tackles", "tracking", "pbp", "survey")
+RAW_TABLES = ("games", "plays", "players", "tackles", "tracking", "pbp", "survey", "survey_export")
 
 
 def duck(folder: str, tables: Iterable[str] = RAW_TABLES) -> duckdb.DuckDBPyConnection:

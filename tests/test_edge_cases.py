@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from playlens.operators import defense, plays, survey, tracking
+from playlens.operators import defense, plays, pursuit, survey, survey_export, tracking
 from playlens.operators import models
 from tests.rows import frame, table
 
@@ -55,7 +55,7 @@ def test_bounds_ties_and_missing_ends(spark):
     assert starts == {1: 2, 2: 3}
     ends = sorted((r.playId, r.end_frame) for r in tracking.end_frames(t).collect())
     assert ends == [(1, 8), (1, 8), (3, 6)]
-    bounds = sorted((r.playId, r.start_frame, r.end_frame) for r in tracking.bounds_from_tracking(t).collect())
+    bounds = sorted((r.playId, r.start_frame, r.end_frame) for r in tracking.play_bounds(t).collect())
     assert bounds == [(1, 2, 8), (1, 2, 8), (2, 3, None), (3, None, 6)]
     clipped = tracking.tracking_in_play(t)
     # play 1 rows of frames 2..8 (five rows), doubled by the tied end; plays 2 and 3 give none
@@ -184,10 +184,34 @@ def test_confusion_and_accuracy(spark):
 def test_permutation_is_a_permutation(spark, n):
     rows = spark.createDataFrame([(i, float(i), float(-i), "c") for i in range(n)],
                                  "file_row bigint, f1 double, f2 double, satisfaction string")
-    v = models.permuted_variants(rows, ["f1", "f2"], seed=3)
+    v = models.permuted_variants(models.with_donors(rows, ["f1", "f2"], seed=3), ["f1", "f2"])
     for f in ("f1", "f2"):
         moved = v.where(F.col("_feature") == f)
         assert sorted(r[f] for r in moved.collect()) == [float(i) if f == "f1" else float(-i) for i in
                                                          (range(n) if f == "f1" else reversed(range(n)))]
         if n > 1:
             assert moved.where(F.col(f) == F.col("file_row").cast("double") * (1 if f == "f1" else -1)).count() < n
+
+
+def test_nearest_defender_breaks_ties_by_id(spark):
+    t = table(spark, "tracking", [
+        frame(nfl=1, frame_id=1, event="ball_snap", club="OFF", x=10.0, y=10.0),
+        frame(nfl=9, frame_id=1, club="DEF", x=13.0, y=14.0), frame(nfl=8, frame_id=1, club="DEF", x=7.0, y=6.0),
+        frame(nfl=2, frame_id=1, club="OFF", x=10.0, y=11.0),
+        frame(nfl=1, frame_id=2, event="tackle", club="OFF"),  # no defender on this frame
+        frame(nfl=1, frame_id=3, club="OFF"), frame(nfl=9, frame_id=3, club="DEF")])  # after the end
+    p = table(spark, "plays", [{"gameId": 1, "playId": 1, "ballCarrierId": 1, "defensiveTeam": "DEF"}] * 2)
+    out = pursuit.defender_separation(t, p).collect()
+    assert [(r.frameId, r.nearest_nflId, r.separation) for r in out] == [(1, 8, 5.0)]
+
+
+def test_export_cells_follow_their_own_header(spark):
+    names = [c.replace("_", " ") for c in survey_export.EXPORT_COLUMNS]
+    cells = ["3" if survey_export.column_type(c) != "string" else ' "Eco" ' for c in survey_export.EXPORT_COLUMNS]
+    cells[0], cells[-1] = "7", "NA"
+    made_up = [(1, 1, ",".join(names)), (1, 2, ",".join(cells)),
+               (2, 1, ",".join(names[::-1])), (2, 2, ",".join(cells[::-1])),
+               (2, 3, ",".join(cells[::-1]).replace("3", "0"))]  # unanswered ratings
+    lines = spark.createDataFrame(made_up, "file_id bigint, line_number int, line string")
+    out = survey_export.clean_survey_export(lines).collect()
+    assert [(r.id, r.Class, r.Gate_location, r.satisfaction) for r in out] == [(7, "Eco", 3, None)] * 2

@@ -6,7 +6,7 @@ Runs on the small tables with nulls, repeated rows and repeated keys (``odd``).
 import pytest
 
 from playlens import jobs
-from playlens.operators import defense, models, plays, smoothing, survey, tracking
+from playlens.operators import defense, models, plays, pursuit, smoothing, survey, survey_export, tracking
 from playlens.plans import classifier, prepare
 from playlens.streaming import jobs as streams
 from tests.compare import assert_same_rows, duck
@@ -43,6 +43,13 @@ CASES = {
     "frame_hover_labels": (jobs.frame_hover_labels, plays.FRAME_HOVER_LABELS_SQL),
     "field_markers": (jobs.field_markers, plays.FIELD_MARKERS_SQL),
     "play_descriptions": (jobs.play_descriptions, plays.PLAY_DESCRIPTIONS_SQL),
+    "field_marker_labels": (jobs.field_marker_labels, plays.FIELD_MARKER_LABELS_SQL),
+    "defender_report": (jobs.defender_report, defense.DEFENDER_REPORT_SQL),
+    "defense_weekly_form": (jobs.defense_weekly_form, defense.DEFENSE_WEEKLY_FORM_SQL),
+    "defender_separation": (jobs.defender_separation, pursuit.DEFENDER_SEPARATION_SQL),
+    "tackle_momentum": (jobs.tackle_momentum, pursuit.TACKLE_MOMENTUM_SQL),
+    "publish_curated_tables": (jobs.publish_curated_tables, prepare.CURATED_REPORT_SQL),
+    "clean_survey_export": (jobs.clean_survey_export, survey_export.CLEAN_SURVEY_EXPORT_SQL),
     "play_details": (jobs.play_details, plays.PLAY_DETAILS_SQL),
     "clean_survey": (jobs.clean_survey, survey.CLEAN_SURVEY_SQL),
     "survey_histograms": (jobs.survey_histograms, survey.SURVEY_HISTOGRAMS_SQL),

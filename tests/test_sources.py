@@ -6,7 +6,7 @@ import pytest
 
 from playlens.operators.tables import drop_index_column, normalize_names
 from playlens.sources import SCHEMAS, read_csv, read_csv_shards, read_tables, write_tables
-from playlens.sources.tables import new_run_folder
+from playlens.sources.tables import current_run, new_run_folder, publish_run
 from tests.rows import frame, table
 
 
@@ -36,12 +36,25 @@ def test_read_csv_shards_stacks_matching_files(spark, scratch):
     assert df.where("homeFinalScore IS NULL").count() == 2
 
 
-def test_read_csv_rejects_reordered_header(spark, scratch):
+def test_shards_match_a_schema_by_name(spark, scratch):
     names = [f.name for f in SCHEMAS["games"].fields]
     with open(f"{scratch}/tracking_week_9.csv", "w") as fh:
-        fh.write(",".join(reversed(names)) + "\n3,1,B,A,x,y,1,2022,1\n")
-    with pytest.raises(Exception):
-        read_csv_shards(spark, scratch, "tracking_week_", SCHEMAS["games"]).collect()
+        fh.write(",".join(reversed(names)) + "\n3, 1,B,A,x,y,9,2022,77\n")
+    row = read_csv_shards(spark, scratch, "tracking_week_", SCHEMAS["games"]).first()
+    assert (row.gameId, row.week, row.homeTeamAbbr, row.homeFinalScore, row.visitorFinalScore) == (77, 9, "A", 1, 3)
+    with open(f"{scratch}/tracking_week_10.csv", "w") as fh:
+        fh.write("gameId,unknown\n1,2\n")
+    with pytest.raises(KeyError):
+        read_csv_shards(spark, scratch, "tracking_week_", SCHEMAS["games"])
+
+
+def test_readers_find_the_last_published_run(spark, scratch):
+    first, stopped, last = (new_run_folder(scratch) for _ in range(3))
+    publish_run(spark, scratch, first)
+    write_tables({"games": spark.range(1)}, stopped)  # never published, as if the run had stopped
+    assert current_run(spark, scratch) == first
+    publish_run(spark, scratch, last)
+    assert current_run(spark, scratch) == last
 
 
 def test_write_and_read_tables_round_trip(spark, scratch):

@@ -41,7 +41,7 @@ def test_play_bounds_with_late_frames_and_restart(spark, scratch):
     streams.stream_play_bounds(spark, table_stream(spark, src, "tracking"), out)
     write_rows(f"{src}/tracking_2.parquet", "tracking", late)
     got = streams.stream_play_bounds(spark, table_stream(spark, src, "tracking"), out)
-    want = tracking.bounds_from_tracking(table(spark, "tracking", first + late))
+    want = tracking.play_bounds(table(spark, "tracking", first + late))
     cols = ["gameId", "playId", "start_frame", "end_frame"]
     assert rows_of(got, cols) == rows_of(want, cols) == [(1, 1, 2, 7), (1, 1, 2, 7), (1, 2, 3, None)]
     # a run with no new files changes nothing
