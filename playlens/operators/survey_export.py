@@ -44,9 +44,7 @@ def _cells(line: str) -> Column:
 
 def _cell(column: str) -> Column:
     text = F.get("cells", F.array_position("names", column).cast("int") - 1)
-    present = F.when((text != "") & (text != "NA"), text)
-    kind = column_type(column)
-    return (present if kind == "string" else present.try_cast(kind)).alias(column)
+    return text.try_cast(column_type(column)).alias(column)
 
 
 def clean_survey_export(lines: DataFrame) -> DataFrame:
@@ -61,7 +59,8 @@ def clean_survey_export(lines: DataFrame) -> DataFrame:
                .select("file_id", names.alias("names"),
                        F.explode(F.sequence(F.lit(0), F.lit(FILE_SALTS - 1))).alias("_salt")))
     returns = (lines.where(F.col("line_number") > 1)
-               .select("file_id", (F.col("line_number") % FILE_SALTS).alias("_salt"), _cells("line").alias("cells")))
+               .select("file_id", (F.col("line_number") % FILE_SALTS).alias("_salt"),
+                       F.transform(_cells("line"), lambda c: F.when(~c.isin("", "NA"), c)).alias("cells")))
     table = returns.join(headers, ["file_id", "_salt"]).select(*[_cell(c) for c in EXPORT_COLUMNS])
     ratings = [c for c in EXPORT_COLUMNS if survey_name(c) in ZERO_AS_MISSING]
     return drop_incomplete(sentinel_to_null(table, ratings, 0), ratings)
