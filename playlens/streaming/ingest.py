@@ -3,7 +3,7 @@
 Shards may order their columns differently, so a shard's header decides which field is
 which. The stream reads shard lines as text with their file path; inside each micro-batch
 the header line of every new file is found, checked against the declared columns, and
-joined to that file's data lines (one small row per file, broadcast). Fields are then
+joined to that file's data lines (one small row per file). Fields are then
 picked by name and cast to the declared types: no type guessing.
 
 A shard whose header lacks, renames or adds a column is not loaded; its path is recorded in
