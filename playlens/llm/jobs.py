@@ -82,7 +82,8 @@ def vector_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probabilities of all documents under a model of six sevenths of them."""
     part = fold("doc_id", 7)
-    return language_model.score_texts(table(spark, folder, "documents"), held_out=part == 2, tuning=part == 3)
+    return language_model.score_texts(table(spark, folder, "documents"), held_out=part == 2, tuning=part == 3,
+                                      class_column="lang")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
