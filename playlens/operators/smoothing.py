@@ -24,8 +24,9 @@ from __future__ import annotations
 
 import bisect
 import math
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators.defense import PLAYER_PLAY_MEANS_SQL
@@ -45,14 +46,6 @@ def grid_points(lo: float, hi: float, points: int = GRID) -> list[float]:
     return xs
 
 
-def _grid_index(value, lo: float, step: float, points: int, offset: int):
-    """Arithmetic estimate of a grid index near ``value``, clamped to ``[1, points]``."""
-    if step <= 0:
-        return F.lit(1 if offset <= 0 else points)
-    raw = F.floor((value - F.lit(lo)) / F.lit(step)) + 1 + offset
-    return F.least(F.greatest(raw, F.lit(1)), F.lit(points)).cast("int")
-
-
 def exact_bandwidths(pts: DataFrame, grid: list[float], q: int) -> list[float | None]:
     """The q-th smallest ``|x - x0|`` for every grid point, exactly (see module notes)."""
     ranked = row_positions(pts.select("x", "y"), [], [F.col("x").asc(), F.col("y").asc()], name="_r")
@@ -116,6 +109,15 @@ def approx_bandwidths(pts: DataFrame, grid: list[float], q: int, n: int,
     return hs
 
 
+def _edges_up_to(value: Column, edges: list[float], before: int = 0) -> Column:
+    """How many of the ascending ``edges`` are not above ``value``, by halving the list."""
+    if not edges:
+        return F.lit(before)
+    middle = len(edges) // 2
+    return F.when(value < edges[middle], _edges_up_to(value, edges[:middle], before)).otherwise(
+        _edges_up_to(value, edges[middle + 1:], before + middle + 1))
+
+
 def loess_curve(points: DataFrame, x: str = "x", y: str = "y", span: float = SPAN,
                 grid_size: int = GRID, approximate: bool = False) -> DataFrame:
     """``(grid_index, x, fitted)`` of the LOESS curve of ``y`` on ``x``.
@@ -141,14 +143,13 @@ def loess_curve(points: DataFrame, x: str = "x", y: str = "y", span: float = SPA
     live = [h for h in hs if h is not None and h > 0]
     if not live:
         return spark.createDataFrame([(i + 1, g, None) for i, g in enumerate(grid)], schema)
-    hmax = max(live)
-    lo, hi = grid[0], grid[-1]
-    step = (hi - lo) / (grid_size - 1) if grid_size > 1 else 0.0
     x0s = F.array(*[F.lit(g) for g in grid])
     hvals = F.array(*[F.lit(float(h) if h is not None else 0.0) for h in hs])
-    first = _grid_index(F.col("x") - F.lit(hmax), lo, step, grid_size, -1)
-    last = _grid_index(F.col("x") + F.lit(hmax), lo, step, grid_size, 2)
-    near = pts.select("x", "y", F.explode(F.sequence(first, last)).alias("grid_index"))
+    # Each point goes to the grid points from the first window that ends after it to the last that begins before it.
+    ends = list(accumulate((g + (h or 0.0) for g, h in zip(grid, hs)), max))
+    begins = list(accumulate((g - (h or 0.0) for g, h in zip(reversed(grid), reversed(hs))), min))[::-1]
+    reach = pts.select("x", "y", (_edges_up_to(F.col("x"), ends) + 1).alias("first"), _edges_up_to(F.col("x"), begins).alias("last"))
+    near = reach.where("first <= last").select("x", "y", F.explode(F.sequence("first", "last")).alias("grid_index"))
     d = F.col("x") - F.element_at(x0s, F.col("grid_index"))
     h = F.element_at(hvals, F.col("grid_index"))
     near = near.select("grid_index", "y", d.alias("d"), h.alias("h")).where(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playlens.operators import plays as pv
 from playlens.sources.schemas import PLAY_KEY
-from playlens.sources.tables import new_run_folder, write_tables
+from playlens.sources.tables import dealt_by, new_run_folder, write_tables
 
 EXPLORER_TABLES = ("frames", "markers", "metrics", "details", "descriptions")
 
@@ -25,11 +25,11 @@ def explorer_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     tracking, plays, players, games = (tables[n] for n in ("tracking", "plays", "players", "games"))
     frames = pv.play_frames(tracking, plays, players).withColumn("label", pv.hover_label())
     return {
-        "frames": frames.sortWithinPartitions(*PLAY_KEY, "frameId"),
-        "markers": pv.field_markers(plays, tracking),
-        "metrics": pv.play_metrics(plays, games),
-        "details": pv.play_details(plays),
-        "descriptions": pv.play_descriptions(tracking, plays),
+        "frames": dealt_by(frames, ["gameId"]).sortWithinPartitions(*PLAY_KEY, "frameId"),
+        "markers": dealt_by(pv.field_markers(plays, tracking), ["gameId"]),
+        "metrics": dealt_by(pv.play_metrics(plays, games), ["gameId"]),
+        "details": dealt_by(pv.play_details(plays), ["gameId"]),
+        "descriptions": dealt_by(pv.play_descriptions(tracking, plays), ["gameId"]),
     }
 
 

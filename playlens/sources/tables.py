@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -142,6 +142,15 @@ def current_run(spark: SparkSession, folder: str) -> str:
     return runs.agg(F.max_by("run", "published")).first()[0]
 
 
+#: Tasks that write rows of one partition value, and so its files in one write.
+FILES_PER_VALUE = 4
+
+
+def dealt_by(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``df`` dealt for a write partitioned by ``cols``: few files for each value, and no value in one task alone."""
+    return df.repartition(*cols, F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_VALUE)))
+
+
 def write_tables(
     tables: Mapping[str, DataFrame], folder: str,
     partition_by: Mapping[str, Iterable[str]] | None = None,

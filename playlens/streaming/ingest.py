@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlens.sources.schemas import TRACKING
+from playlens.sources.tables import dealt_by
 from playlens.streaming.common import run_available
 
 def _fields_schema(width: int) -> str:
@@ -92,7 +93,7 @@ def ingest_tracking_weeks(spark: SparkSession, lines: DataFrame, out_dir: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows, rejected = decode_batch(batch, schema)
-        (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (dealt_by(rows, partition_by).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by, "batch_id").parquet(table))
         (rejected.withColumn("batch_id", F.lit(batch_id).cast("long"))

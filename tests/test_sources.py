@@ -6,7 +6,7 @@ import pytest
 
 from playlens.operators.tables import drop_index_column, normalize_names
 from playlens.sources import SCHEMAS, read_csv, read_csv_shards, read_tables, write_tables
-from playlens.sources.tables import current_run, new_run_folder, publish_run
+from playlens.sources.tables import FILES_PER_VALUE, current_run, dealt_by, new_run_folder, publish_run
 from tests.rows import frame, table
 
 
@@ -65,3 +65,10 @@ def test_write_and_read_tables_round_trip(spark, scratch):
     back = read_tables(spark, run, ["tracking"])["tracking"]
     assert back.count() == 2 and set(back.columns) == set(t.columns)
     assert new_run_folder(scratch) != run
+
+
+def test_partitioned_writes_make_few_files_for_each_value(spark, scratch):
+    rows = spark.range(0, 1000, 1, 16).selectExpr("id", "id % 5 AS game")
+    paths = write_tables({"rows": dealt_by(rows, ["game"])}, new_run_folder(scratch), {"rows": ["game"]})
+    back = spark.read.parquet(paths["rows"])
+    assert back.count() == 1000 and len(back.inputFiles()) <= 5 * FILES_PER_VALUE
