@@ -36,8 +36,8 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as token sequences in training order."""
-    return tokens.training_order(table(spark, folder, "documents"), tokenizer_ranks(), END_ID)
+    """Writes all documents as shards of token sequences in training order; the rows of what was written."""
+    return tokens.token_shards(table(spark, folder, "documents"), tokenizer_ranks(), END_ID)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,26 +3,33 @@
 Texts are encoded and packed into sequences of equal length. A keyed Feistel permutation gives
 every sequence its slot in the training order, and each shard holds one run of slots, so a reader
 can go on from any slot by its number alone.
+
+Until they are written, sequences are compressed with a dictionary of sample texts: on their own
+they are too short to compress well.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from playlens.llm.common import small_side, stored
+from playlens.llm.common import small_side, stored, work_dir
 
 #: The pattern that the rank files' vocabularies were built with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROUNDS = 6
+#: The compression dictionary is made of so many texts, and of so many characters of each.
+SAMPLE_TEXTS, SAMPLE_CHARACTERS = 200, 2000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -66,13 +73,29 @@ def slot_of(number: Column, size: int, key: int) -> Column:
     return slot(number)
 
 
-def pack_sequences(docs: DataFrame, ranks: dict[bytes, int], end_id: int, length: int,
+def encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
+def sample_dictionary(docs: DataFrame, ranks: dict[bytes, int], end_id: int, text: str = "text") -> bytes:
+    """A dictionary for compressed sequences, from the ids of a few texts; any texts will do."""
+    encode = encoder(ranks)
+    some = docs.select(F.substring(text, 1, SAMPLE_CHARACTERS)).where(F.length(text) > 0).limit(SAMPLE_TEXTS).collect()
+    ids = np.array([i for row in some for i in encode(row[0])] or [end_id] * 8, id_type(ranks, end_id))
+    return ids.tobytes()
+
+
+def as_dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
+    return zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+
+
+def pack_sequences(docs: DataFrame, ranks: dict[bytes, int], end_id: int, length: int, dictionary: bytes,
                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encoded texts of each input partition, end to end, cut into sequences of ``length`` ids.
 
     Every text is followed by ``end_id``; a null or empty text is that one id. The last sequence
     of a partition is filled up with ``end_id``. Columns: ``part`` and ``number`` (position within
-    the part), ``tokens`` (compressed little-endian ids, 2 bytes each up to 65,536 ids, else 4),
+    the part), ``tokens`` (little-endian ids, 2 bytes each up to 65,536 ids, else 4, compressed with ``dictionary``),
     ``n_tokens`` (without filling) and ``docs`` (the texts' ids with their first position and count here).
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -80,9 +103,10 @@ def pack_sequences(docs: DataFrame, ranks: dict[bytes, int], end_id: int, length
     width = id_type(ranks, end_id)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value,
-                                   special_tokens={}).encode_ordinary
-        pack = zstandard.ZstdCompressor(level=1).compress
+        encode = encoder(shared.value)
+        common = as_dictionary(dictionary)
+        common.precompute_compress(level=3)
+        pack = zstandard.ZstdCompressor(level=3, dict_data=common).compress
         part, number = TaskContext.get().partitionId(), 0
         held, spans, filled = np.empty(0, width), [], 0
         rows: list[tuple] = []
@@ -157,7 +181,8 @@ def training_order(docs: DataFrame, ranks: dict[bytes, int], end_id: int, length
     The packed sequences are stored first: their count sets the range of the permutation, and
     their numbers must not change when a task runs again.
     """
-    packed = stored(pack_sequences(docs, ranks, end_id, length, doc_id, text), "sequences")
+    dictionary = sample_dictionary(docs, ranks, end_id, text)
+    packed = stored(pack_sequences(docs, ranks, end_id, length, dictionary, doc_id, text), "sequences")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each task of the packing step.
     parts = packed.groupBy("part").count().withColumn("_before", F.coalesce(F.sum("count").over(before), F.lit(0)))
@@ -166,7 +191,7 @@ def training_order(docs: DataFrame, ranks: dict[bytes, int], end_id: int, length
 
     @F.arrow_udf("binary")
     def unpack(tokens: pa.Array) -> pa.Array:
-        opener = zstandard.ZstdDecompressor()
+        opener = zstandard.ZstdDecompressor(dict_data=as_dictionary(dictionary))
         return pa.array([opener.decompress(t.as_py()) for t in tokens], pa.binary())
 
     placed = (packed.join(small_side(parts.select("part", "_before")), "part")
@@ -178,18 +203,67 @@ def training_order(docs: DataFrame, ranks: dict[bytes, int], end_id: int, length
 
 
 def write_shards(sequences: DataFrame, path: str) -> None:
-    """Writes ``tokens`` as flat binary files, one folder ``shard=<n>`` with one file for each shard.
+    """Writes the result of :func:`training_order` as flat binary files, one folder ``shard=<n>`` with one file for each shard.
 
     Every sequence takes its ids and one closing line feed, so slot ``s`` begins at byte
-    ``(s % shard_sequences) * (bytes of ids + 1)`` of its shard. The files are written by Spark
+    ``(s % shard_sequences) * (bytes of ids + 1)`` of its shard. Behind the last sequence, an Arrow stream holds the
+    sequences' other columns; its size in 8 bytes and a line feed end the file. The files are written by Spark
     and so reach any store that Spark can write.
     """
-    (sequences.select("shard", F.col("tokens").cast("string").alias("value"))
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches) if (batches := [b for b in batches if len(b)]) else None
+        for shard in rows["shard"].unique() if rows else []:
+            own = rows.filter(pc.equal(rows["shard"], shard))
+            index = pa.BufferOutputStream()
+            with pa.ipc.new_stream(index, (others := own.drop_columns("tokens")).schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_table(others)
+            index = index.getvalue().to_pybytes()
+            content = b"\n".join([*own["tokens"].to_pylist(), index + len(index).to_bytes(8, "little")])
+            yield pa.RecordBatch.from_arrays([pa.array([shard.as_py()], pa.int32()), pa.array([content], pa.binary())], ["shard", "value"])
+
+    (sequences.mapInArrow(join, "shard int, value binary").select("shard", F.col("value").cast("string"))
      .write.partitionBy("shard").option("lineSep", "\n").text(path))
 
 
+def _split(content: bytes) -> tuple[memoryview, memoryview]:
+    """The sequences of a shard's file, and the Arrow stream of their other columns."""
+    end = len(content) - 9
+    begin = end - int.from_bytes(content[end:end + 8], "little")
+    return memoryview(content)[:begin], memoryview(content)[begin:end]
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that :func:`write_shards` was given, from its files; ``schema`` is theirs.
+
+    The rows of a shard are together and in order; the shards may come in any order.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch.column(0):
+                sequences, index = _split(content.as_py())
+                rows = pa.ipc.open_stream(index).read_all()
+                ids = np.frombuffer(sequences, np.uint8).reshape(len(rows), -1)[:, :-1]
+                ends = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(ids.shape[1])
+                tokens = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(ids.tobytes())])
+                yield from rows.append_column("tokens", tokens).select(schema.names).to_batches(1024)
+
+    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(run, schema)
+
+
+def token_shards(docs: DataFrame, ranks: dict[bytes, int], end_id: int, path: str | None = None, **options) -> DataFrame:
+    """Writes all texts as shards of token sequences and returns the written rows, as read from the files.
+
+    The shards go below ``path``, or else to a new folder in the session's shared one; ``inputFiles()`` of the
+    result names them. For columns and ``options`` see :func:`training_order`, for the files :func:`write_shards`.
+    """
+    sequences = training_order(docs, ranks, end_id, **options)
+    path = path or work_dir(docs.sparkSession, "token-shards")
+    write_shards(sequences, path)
+    return read_shards(docs.sparkSession, path, sequences.schema)
+
+
 def read_shard(spark: SparkSession, path: str, shard: int, length: int, first: int = 0, dtype: str = "<u2") -> np.ndarray:
     """The sequences of one shard from position ``first`` on, as rows of ids."""
     content = spark.read.format("binaryFile").load(f"{path}/shard={shard}/").select("content").first()[0]
     record = np.dtype([("ids", dtype, (length,)), ("end", "u1")])
-    return np.frombuffer(content, record, offset=first * record.itemsize)["ids"]
+    return np.frombuffer(_split(content)[0], record, offset=first * record.itemsize)["ids"]
