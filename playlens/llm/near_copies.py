@@ -21,6 +21,8 @@ from playlens.llm.components import connected_components
 
 POSITION_BITS = 24
 TOP = np.uint64(2**64 - 1)
+#: Of the texts that a sketch leaves to be compared with all others, so many are in one block.
+BLOCK_TEXTS = 500
 
 
 class WordHashes(dict):
@@ -142,6 +144,27 @@ def verified(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, similari
     return both.where(F.expr("abs(length(wa) - length(wb)) <= most AND levenshtein(wa, wb, most) >= 0")).select("a", "b")
 
 
+def pairs_between_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` of texts that agree on a sketch but are in different groups.
+
+    ``members`` has ``sketch, node``, ``groups`` has ``node, component``; a text without a group is one by itself. One end of each
+    such pair is outside the sketch's largest group, so only the texts outside are paired with all others, in
+    blocks that different tasks can take. A sketch whose texts are all in one group gives no pairs.
+    """
+    grouped = members.join(groups, "node", "left").select("sketch", "node", F.coalesce("component", "node").alias("component"))
+    sizes = grouped.groupBy("sketch", "component").agg(F.count("node").alias("n"))
+    mixed = (sizes.groupBy("sketch").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n"), F.count("n").alias("groups"))
+             .where("groups > 1")
+             .select("sketch", F.col("most.component").alias("largest"), F.ceil((F.col("n") - F.col("most.n")) / BLOCK_TEXTS).alias("blocks")))
+    rows = stored(grouped.join(mixed, "sketch"), "mixed-sketches")
+    outside = rows.where("component != largest").select(
+        "sketch", F.pmod(F.xxhash64("node"), "blocks").alias("block"), F.col("node").alias("x"), F.col("component").alias("cx"))
+    others = rows.select("sketch", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+                         F.col("node").alias("y"), F.col("component").alias("cy"), "largest")
+    return (outside.join(others, ["sketch", "block"]).where("cx != cy and (cy = largest or x < y)")
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+
+
 def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8,
                       k: int = 5, minima: int = 2, sketches: int = 20, rounds: int = 2) -> DataFrame:
     """``doc_id, class_id, n_links, kept``: each text with the smallest id of its group of near copies.
@@ -152,15 +175,18 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     own wording. Null and empty texts, and texts without an id, are in no group with others: their
     class is their own id. Rows that share an id count as one. An empty table gives no rows.
 
-    In a group of texts that agree on a sketch, all are compared with its smallest text, and those
-    that fail are compared with the smallest of the rest, for ``rounds`` rounds in all. No group is listed
-    as pairs or gathered in one task.
+    Of the texts that agree on a sketch, all are compared with the smallest, and those
+    that fail are compared with the smallest of the rest, for ``rounds`` rounds in all. This joins most copies at little cost. Then
+    all texts that agree on a sketch and are still in different groups are compared, so no link
+    that would join two groups is missed; texts of one group are not listed as pairs.
     """
     seen = stored(sketch_texts(docs, doc_id, text, k, minima, sketches), "sketches")
     heads = stored(seen.groupBy("content").agg(F.min("id").alias("head"), F.min("sketches").alias("sketches")), "contents")
     agreed = heads.select(F.col("head").alias("b"), F.explode("sketches").alias("sketch"))
     least = agreed.groupBy("sketch").agg(F.min("b").alias("a"), F.count("b").alias("n")).where("n > 1").drop("n")
     agreed = stored(agreed.join(least, "sketch").where("a != b"), "agreed")
+    members = agreed.select("sketch", F.col("b").alias("node")).unionByName(agreed.select("sketch", F.col("a").alias("node")).distinct())
+    compared = agreed.select("a", "b")
     links = stored(verified(agreed.select("a", "b").distinct(), docs, doc_id, text, similarity), "verified")
     for _ in range(rounds - 1):
         left = agreed.join(links, ["a", "b"], "left_anti").drop("a")
@@ -168,9 +194,15 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         agreed = stored(left.join(least, "sketch").where("a != b"), "agreed")
         if agreed.isEmpty():
             break
+        compared = compared.unionByName(agreed.select("a", "b"))
         more = verified(agreed.select("a", "b").distinct(), docs, doc_id, text, similarity)
         links = stored(links.unionByName(more).distinct(), "verified")
-    groups = connected_components(links)
+    groups = stored(connected_components(links), "groups")
+    rest = stored(pairs_between_groups(members, groups).join(compared, ["a", "b"], "left_anti"), "rest")
+    more = stored(verified(rest, docs, doc_id, text, similarity), "verified")
+    if not more.isEmpty():
+        links = links.unionByName(more)
+        groups = connected_components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(more))
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("node").alias("n_links"))
     classes = (heads.select("content", "head")
                .join(groups.join(degree, "node"), F.col("head") == F.col("node"), "left")
