@@ -123,20 +123,11 @@ def main_text(page: str | None) -> str:
     else:
         weights = [max(0, len(t) - 2 * linked) for t, _, linked in lines]
     sums = [sum(weights[i:i + WINDOW]) for i in range(len(weights))]
-    most, best, start = 0, (0, 0), None
-    for i in range(len(lines) + 1):
-        running = i < len(lines) and weights[i] > 0 and (
-            bool(mark) or max(sums[max(0, i - WINDOW + 1):i + 1]) >= min(SURGE, max(sums)))
-        if running and start is None:
-            start = i
-        elif not running and start is not None:
-            if mark:  # an aside or a second article does not end the main text
-                best = (best[0] if most else start, i)
-                most = 1
-            elif sum(weights[start:i]) > most:
-                most, best = sum(weights[start:i]), (start, i)
-            start = None
-    return "\n".join(t for (t, _, _), w in zip(lines[best[0]:best[1]], weights[best[0]:best[1]]) if w)
+    running = [i for i, w in enumerate(weights) if w > 0 and (
+        mark or max(sums[max(0, i - WINDOW + 1):i + 1]) >= min(SURGE, max(sums)))]
+    # Short or linked lines, an aside or a second article do not end the main text.
+    between = lines[running[0]:running[-1] + 1] if running else []
+    return "\n".join(t for t, m, _ in between if m == mark)
 
 
 def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
