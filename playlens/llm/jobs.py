@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.llm import (decontamination, html_text, language, language_model, mixing, near_copies, perplexity, tokens,
-                          vector_copies, warc)
+from playlens.llm import (decontamination, html_text, language, language_model, mixing, near_copies, perplexity, secrets,
+                          tokens, vector_copies, warc)
 
 #: The rank file below the folder that TOKENIZER_DIR names, and the id that ends a text in it.
 RANK_FILE, END_ID = "byte_bpe_multi_50k.tiktoken", 50256
@@ -90,3 +90,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents read like those labelled as good."""
     good = table(spark, folder, "labels").where("quality = 1")
     return perplexity.classify_quality(table(spark, folder, "documents"), good)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets each document holds, where they are, and a digest of those found by plain patterns."""
+    found = secrets.find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
+    plain = ("assign", "access", "hex")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *[F.size(of_kinds(k)).cast("long").alias(f"n_{k}") for k in plain],
+                        F.sha2(listed(of_kinds(*plain)), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
