@@ -5,36 +5,34 @@ point ``x0`` the bandwidth ``h`` is the q-th smallest ``|x - x0|`` with ``q = fl
 points with ``|x - x0| < h`` get tricube weights ``(1 - |d/h|^3)^3`` and the fitted value is
 the intercept of the weighted least-squares fit of ``y`` on ``d`` and ``d^2``.
 
-Distributed plan, linear in the number of points:
-
-* Exact bandwidths need no per-grid-point sort. With the points ranked by ``x`` once
-  (:func:`row_positions`, skew-safe), the q nearest points to any ``x0`` are a run of q
-  consecutive ranks ``j..j+q-1``, and ``h(x0) = min(x0 - max{x_j : x_j + x_{j+q-1} <= 2 x0},
-  min{x_{j+q-1} : x_j + x_{j+q-1} > 2 x0} - x0)``. One equi-join pairs rank ``j`` with rank
-  ``j+q-1``; each pair falls in the grid interval where its midpoint lies, and per-interval
-  extremes (at most 81 rows) give every bandwidth.
-* The approximate variant replaces the ranking with a quantile sketch of ``x``
-  (``percentile_approx``) and solves for each bandwidth on its piecewise-linear CDF.
-* Weighted moments: each point is expanded only to the grid points whose window can reach
-  it and aggregated per grid point (80 groups, combined map-side); the 3x3 normal equations
-  are solved in closed form per grid point.
+Distributed plan, a few scans without a sort or a join:
+
+* Bandwidths by narrowing cells. The points are counted in cells of the x axis. The counts bound each
+  bandwidth from both sides, and only the cells that can still hold its last point are split further, until it
+  is known exactly (or, in the approximate variant, closely enough).
+* Sums of powers. On each side of a grid point the tricube weight is a polynomial of ``x``. So the axis is cut at
+  all grid points and window edges, and each point adds its powers to the interval it lies in, once. The
+  weighted sums of all grid points are combinations of those few rows.
 """
 
 from __future__ import annotations
 
-import bisect
 import math
-from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators.defense import PLAYER_PLAY_MEANS_SQL
-from playlens.operators.tables import checkpointed, row_positions
+from playlens.operators.tables import checkpointed
 
 SPAN = 0.3
 GRID = 80
 
+#: Cells that one scan counts, and distinct values that are few enough to be cells of their own.
+CELLS = 4096
+VALUES = 50_000
+
 
 def grid_points(lo: float, hi: float, points: int = GRID) -> list[float]:
     """``points`` evenly spaced values from ``lo`` to ``hi``, both ends exact."""
@@ -46,76 +44,104 @@ def grid_points(lo: float, hi: float, points: int = GRID) -> list[float]:
     return xs
 
 
-def exact_bandwidths(pts: DataFrame, grid: list[float], q: int) -> list[float | None]:
-    """The q-th smallest ``|x - x0|`` for every grid point, exactly (see module notes)."""
-    ranked = row_positions(pts.select("x", "y"), [], [F.col("x").asc(), F.col("y").asc()], name="_r")
-    left = ranked.select(F.col("_r").alias("_j"), F.col("x").alias("xa"))
-    right = ranked.select((F.col("_r") - (q - 1)).alias("_j"), F.col("x").alias("xb"))
-    pairs = left.join(right, "_j").select("xa", "xb", (F.col("xa") + F.col("xb")).alias("m"))
-    points = len(grid)
-    lo, hi = grid[0], grid[-1]
-    step = (hi - lo) / (points - 1) if points > 1 else 0.0
-    twice = F.array(*[F.lit(2.0 * g) for g in grid])
-    # g(j) = the smallest grid index i with 2*x0_i >= m (points + 1 when none).
-    est = F.least(F.greatest(F.ceil((F.col("m") / 2 - F.lit(lo)) / F.lit(step if step > 0 else 1.0)) + 1,
-                             F.lit(1)), F.lit(points + 1)).cast("int") if step > 0 else F.lit(1)
-    pairs = pairs.withColumn("_g", est)
-    for _ in range(2):
-        down = (F.col("_g") > 1) & (F.element_at(twice, F.greatest(F.col("_g") - 1, F.lit(1))) >= F.col("m"))
-        up = (F.col("_g") <= points) & (F.element_at(twice, F.least(F.col("_g"), F.lit(points))) < F.col("m"))
-        pairs = pairs.withColumn("_g", F.when(down, F.col("_g") - 1).when(up, F.col("_g") + 1)
-                                 .otherwise(F.col("_g")))
-    per = {r["_g"]: (r["L"], r["R"]) for r in
-           pairs.groupBy("_g").agg(F.max("xa").alias("L"), F.min("xb").alias("R")).collect()}
-    hs: list[float | None] = []
-    for i, x0 in enumerate(grid, start=1):
-        lefts = [v[0] for g, v in per.items() if g <= i]
-        rights = [v[1] for g, v in per.items() if g > i]
-        cands = ([x0 - max(lefts)] if lefts else []) + ([min(rights) - x0] if rights else [])
-        hs.append(min(cands) if cands else None)
-    return hs
-
-
-def approx_bandwidths(pts: DataFrame, grid: list[float], q: int, n: int,
-                      levels: int = 1000, accuracy: int = 50000) -> list[float | None]:
-    """Bandwidths from a quantile sketch of ``x``: the smallest ``t`` with an estimated
-    ``q`` points in ``[x0 - t, x0 + t]`` on the sketch's piecewise-linear CDF."""
-    probs = [k / levels for k in range(levels + 1)]
-    qs = pts.agg(F.percentile_approx("x", probs, accuracy).alias("q")).first()["q"]
-    qs = [float(v) for v in qs]
-
-    def cdf(v: float) -> float:
-        if v < qs[0]:
-            return 0.0
-        if v >= qs[-1]:
-            return 1.0
-        k = bisect.bisect_right(qs, v) - 1
-        a, b = qs[k], qs[k + 1]
-        frac = 0.0 if b == a else (v - a) / (b - a)
-        return (k + frac) / levels
-
-    target = q / n
-    span = (qs[-1] - qs[0]) or 1.0
-    hs: list[float | None] = []
-    for x0 in grid:
-        lo_t, hi_t = 0.0, 2.0 * span + abs(x0) + 1.0
-        for _ in range(200):
-            mid = (lo_t + hi_t) / 2
-            if cdf(x0 + mid) - cdf(x0 - mid) >= target:
-                hi_t = mid
-            else:
-                lo_t = mid
-        hs.append(hi_t)
-    return hs
-
-
-def _edges_up_to(value: Column, edges: list[float], before: int = 0) -> Column:
-    """How many of the ascending ``edges`` are not above ``value``, by halving the list."""
-    if not edges:
-        return F.lit(before)
-    middle = len(edges) // 2
-    return F.when(value < edges[middle], _edges_up_to(value, edges[:middle], before)).otherwise(
-        _edges_up_to(value, edges[middle + 1:], before + middle + 1))
+def _numbers(values: np.ndarray) -> Column:
+    """An array literal, from one text: planning hundreds of literals would take longer than the scan."""
+    return F.split(F.lit(",".join(repr(float(v)) for v in values)), ",").cast("array<double>")
+
+
+def _placed(pts: DataFrame, edges: np.ndarray, name: str) -> DataFrame:
+    """Adds how many of the ascending ``edges`` are not above ``x``, found by halving steps."""
+    step = 1 << len(edges).bit_length()
+    padded = _numbers(np.append(edges, np.full(step - len(edges), np.finfo(float).max)))
+    pts = pts.withColumn(name, F.lit(0))
+    while step := step // 2:
+        at = F.col(name)
+        pts = pts.withColumn(name, F.when(F.get(padded, at + step - 1) <= F.col("x"), at + step).otherwise(at))
+    return pts
+
+
+def _split(pts: DataFrame, low: np.ndarray, high: np.ndarray, count: int) -> np.ndarray:
+    """Rows of (least x, greatest x, points) of the parts of some cells that hold ``count`` points in all."""
+    def of_cell(values: np.ndarray) -> Column:
+        return F.get(_numbers(values), F.col("cell") - 1)
+
+    inside = _placed(pts.select("x"), low, "cell").where((F.col("cell") > 0) & (F.col("x") <= of_cell(high)))
+    if count <= VALUES:
+        part = F.col("x")
+    else:
+        parts = max(CELLS // len(low), 2)
+        part = F.floor((F.col("x") - of_cell(low)) / of_cell((high - low) / parts))
+    rows = inside.groupBy("cell", part.alias("part")).agg(F.min("x"), F.max("x"), F.count(F.lit(1))).collect()
+    return np.array([tuple(r)[2:] for r in rows], float)
+
+
+def bandwidths(pts: DataFrame, grid: list[float], q: int, n: int, tolerance: float = 0.0) -> np.ndarray:
+    """The q-th smallest ``|x - x0|`` of ``n`` points for every grid point, up to a relative error of ``tolerance``."""
+    x0 = np.array(grid)[:, None]
+    cells = np.array([[grid[0], grid[-1], n]], float)
+    while True:
+        low, high, count = cells.T
+        # No point of a cell is nearer or farther than this.
+        near = np.maximum(np.maximum(low - x0, x0 - high), 0)
+        far = np.maximum(x0 - low, high - x0)
+
+        def reached(distance: np.ndarray) -> np.ndarray:
+            order = np.argsort(distance, axis=1)
+            place = (np.cumsum(count[order], axis=1) >= q).argmax(axis=1)
+            return np.take_along_axis(distance, np.take_along_axis(order, place[:, None], axis=1), axis=1)
+
+        least, most = reached(near), reached(far)
+        unsure = most - least > tolerance * most
+        split = (unsure & (near <= most) & (far >= least)).any(axis=0) & (low < high)
+        if not split.any():
+            return ((least + most) / 2 if tolerance else most)[:, 0]
+        chosen = cells[split][np.argsort(low[split])]
+        cells = np.concatenate([cells[~split], _split(pts, chosen[:, 0], chosen[:, 1], int(chosen[:, 2].sum()))])
+
+
+def power_sums(pts: DataFrame, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each interval between neighbouring edges, the sums of ``t**k`` (k to 13) and of ``y * t**k`` (k to 11).
+
+    ``t`` runs from -1 to 1 over the interval, which keeps high powers accurate.
+    """
+    middle, half = (edges[1:] + edges[:-1]) / 2, (edges[1:] - edges[:-1]) / 2
+    placed = _placed(pts, edges[1:-1], "interval")
+    centre, scale = (F.get(_numbers(values), F.col("interval")) for values in (middle, half))
+    powers = [F.lit(1.0)]
+    for _ in range(13):
+        powers.append(powers[-1] * F.col("t"))
+    rows = (placed.select("interval", "y", ((F.col("x") - centre) / scale).alias("t")).groupBy("interval")
+            .agg(*[F.sum(p) for p in powers], *[F.sum(F.col("y") * p) for p in powers[:12]]).collect())
+    sums = np.zeros((len(middle), 26))
+    for row in rows:
+        sums[row[0]] = row[1:]
+    return sums[:, :14], sums[:, 14:]
+
+
+def fitted_values(grid: np.ndarray, h: np.ndarray, edges: np.ndarray, x_sums: np.ndarray, y_sums: np.ndarray) -> list[float | None]:
+    """The local fit at each grid point, from the power sums of the intervals in its window."""
+    middle, half = (edges[1:] + edges[:-1]) / 2, (edges[1:] - edges[:-1]) / 2
+    x0, h = grid[:, None], np.where(h > 0, h, np.nan)[:, None]
+    inside = (edges[:-1] >= np.maximum(x0 - h, edges[0])) & (edges[1:] <= np.minimum(x0 + h, edges[-1]))
+    # u = (x - x0) / h is shift + stretch * t in an interval, and lies between -1 and 1.
+    shift, stretch = np.where(inside, (middle - x0) / h, 0), np.where(inside, half / h, 0)
+    side = np.sign(shift)
+
+    def weighted(sums: np.ndarray, k: int) -> np.ndarray:
+        """The sum of ``w * u**k`` with the weight (1 - |u|**3)**3."""
+        def power(j: int) -> np.ndarray:
+            return sum(math.comb(j, m) * shift**(j - m) * stretch**m * sums[:, m] for m in range(j + 1))
+        terms = power(k) - 3 * side * power(k + 3) + 3 * power(k + 6) - side * power(k + 9)
+        return np.where(inside, terms, 0).sum(axis=1)
+
+    S, T = [weighted(x_sums, k) for k in range(5)], [weighted(y_sums, k) for k in range(3)]
+    minor = S[2] * S[4] - S[3] * S[3]
+    det = S[0] * minor - S[1] * (S[1] * S[4] - S[2] * S[3]) + S[2] * (S[1] * S[3] - S[2] * S[2])
+    num = T[0] * minor - S[1] * (T[1] * S[4] - S[3] * T[2]) + S[2] * (T[1] * S[3] - S[2] * T[2])
+    # Points on the edge of a window have no weight; what their sums leave is a rounding error.
+    some = S[0] > 1e-12 * np.where(inside, x_sums[:, 0], 0).sum(axis=1)
+    well_posed = some & (det > 1e-12 * S[0] * S[2] * S[4])
+    return [float(num[i] / det[i]) if well_posed[i] else float(T[0][i] / S[0][i]) if some[i] else None for i in range(len(grid))]
 
 
 def loess_curve(points: DataFrame, x: str = "x", y: str = "y", span: float = SPAN,
@@ -123,55 +149,28 @@ def loess_curve(points: DataFrame, x: str = "x", y: str = "y", span: float = SPA
     """``(grid_index, x, fitted)`` of the LOESS curve of ``y`` on ``x``.
 
     Where fewer than three distinct ``x`` carry weight the local fit is undetermined; the
-    weighted mean (or null without weight) is returned there.
+    weighted mean (or null without weight) is returned there. ``approximate`` allows bandwidths an error of
+    a thousandth, which saves scans of very large inputs.
     """
     spark: SparkSession = points.sparkSession
     pts = (points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
            .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
     # Cut the lineage: the points are read by several passes below.
     pts = checkpointed(pts)
-    stats = pts.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
-    n = int(stats["n"])
+    n, low, high = pts.agg(F.count(F.lit(1)), F.min("x"), F.max("x")).first()
     schema = "grid_index int, x double, fitted double"
     if n == 0:
         return spark.createDataFrame([], schema)
-    grid = grid_points(float(stats["lo"]), float(stats["hi"]), grid_size)
+    grid = grid_points(low, high, grid_size)
     q = int(math.floor(span * n))
-    if q < 1:
-        return spark.createDataFrame([(i + 1, g, None) for i, g in enumerate(grid)], schema)
-    hs = approx_bandwidths(pts, grid, q, n) if approximate else exact_bandwidths(pts, grid, q)
-    live = [h for h in hs if h is not None and h > 0]
-    if not live:
-        return spark.createDataFrame([(i + 1, g, None) for i, g in enumerate(grid)], schema)
-    x0s = F.array(*[F.lit(g) for g in grid])
-    hvals = F.array(*[F.lit(float(h) if h is not None else 0.0) for h in hs])
-    # Each point goes to the grid points from the first window that ends after it to the last that begins before it.
-    ends = list(accumulate((g + (h or 0.0) for g, h in zip(grid, hs)), max))
-    begins = list(accumulate((g - (h or 0.0) for g, h in zip(reversed(grid), reversed(hs))), min))[::-1]
-    reach = pts.select("x", "y", (_edges_up_to(F.col("x"), ends) + 1).alias("first"), _edges_up_to(F.col("x"), begins).alias("last"))
-    near = reach.where("first <= last").select("x", "y", F.explode(F.sequence("first", "last")).alias("grid_index"))
-    d = F.col("x") - F.element_at(x0s, F.col("grid_index"))
-    h = F.element_at(hvals, F.col("grid_index"))
-    near = near.select("grid_index", "y", d.alias("d"), h.alias("h")).where(
-        (F.col("h") > 0) & (F.abs(F.col("d")) < F.col("h")))
-    u = F.col("d") / F.col("h")
-    w = F.pow(1 - F.pow(F.abs(u), 3), 3)
-    weighted = near.select("grid_index", "y", u.alias("u"), w.alias("w"))
-    uu = F.col("u")
-    moments = weighted.groupBy("grid_index").agg(
-        *[F.sum(F.col("w") * F.pow(uu, k)).alias(f"S{k}") for k in range(5)],
-        *[F.sum(F.col("w") * F.col("y") * F.pow(uu, k)).alias(f"T{k}") for k in range(3)],
-    )
-    S = [F.col(f"S{k}") for k in range(5)]
-    T = [F.col(f"T{k}") for k in range(3)]
-    minor = S[2] * S[4] - S[3] * S[3]
-    det = S[0] * minor - S[1] * (S[1] * S[4] - S[2] * S[3]) + S[2] * (S[1] * S[3] - S[2] * S[2])
-    num = T[0] * minor - S[1] * (T[1] * S[4] - S[3] * T[2]) + S[2] * (T[1] * S[3] - S[2] * T[2])
-    well_posed = det > F.lit(1e-12) * S[0] * S[2] * S[4]
-    fitted = F.when(well_posed, num / det).when(S[0] > 0, T[0] / S[0])
-    table = spark.createDataFrame([(i + 1, g) for i, g in enumerate(grid)], "grid_index int, x double")
-    return (table.join(moments.select("grid_index", fitted.alias("fitted")), "grid_index", "left")
-            .select("grid_index", "x", "fitted"))
+    fitted: list[float | None] = [None] * len(grid)
+    if q >= 1 and low < high:
+        h = bandwidths(pts, grid, q, n, 1e-3 if approximate else 0.0)
+        x0 = np.array(grid)
+        cuts = np.unique(np.concatenate([x0, x0 - h, x0 + h]))
+        edges = np.concatenate([[low], cuts[(cuts > low) & (cuts < high)], [high]])
+        fitted = fitted_values(x0, h, edges, *power_sums(pts, edges))
+    return spark.createDataFrame(list(zip(range(1, len(grid) + 1), grid, fitted)), schema)
 
 
 def pass_probability_curve(means: DataFrame, approximate: bool = False) -> DataFrame:

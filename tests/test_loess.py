@@ -56,3 +56,25 @@ def test_approximate_curve_is_close(spark):
 def test_grid_ends_are_exact():
     g = smoothing.grid_points(0.1, 0.7, 80)
     assert g[0] == 0.1 and g[-1] == 0.7 and len(g) == 80
+
+
+def test_bandwidths_are_exact_on_skewed_points(spark, monkeypatch):
+    # Few cells and values, so that they are split several times. Made-up points: one value many times, far outliers.
+    monkeypatch.setattr(smoothing, "CELLS", 50)
+    monkeypatch.setattr(smoothing, "VALUES", 20)
+    rng = np.random.default_rng(5)
+    xs = np.concatenate([np.full(700, 0.25), rng.gamma(2.0, 0.1, 1500), rng.uniform(0.2499, 0.2501, 300), [1e6, -1e3, 40.0]])
+    pts = spark.createDataFrame([(float(v),) for v in xs], "x double")
+    grid = sorted({-1e3, 1e6, 0.0, 0.1, 0.25, 0.2500001, 0.3, 1.0, 500.0})
+    for q in (1, 600, 701, 1200, len(xs)):
+        want = [np.sort(np.abs(xs - g))[q - 1] for g in grid]
+        assert smoothing.bandwidths(pts, grid, q, len(xs)).tolist() == want
+        assert smoothing.bandwidths(pts, grid, q, len(xs), 0.01) == pytest.approx(want, rel=0.011)
+
+
+@pytest.mark.parametrize("xs", [[], [0.5], [0.5] * 20, [0.1, 0.9] * 10, [0.0, 0.5, 1.0]])
+def test_few_distinct_points(spark, xs):
+    df = spark.createDataFrame([(v, 0.25) for v in xs], "x double, y double")
+    rows = smoothing.loess_curve(df).collect()
+    assert len(rows) == (80 if xs else 0)
+    assert all(r.fitted is None or r.fitted == pytest.approx(0.25) for r in rows)
