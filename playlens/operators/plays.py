@@ -46,17 +46,6 @@ DETAIL_NAMES = (
 )
 
 
-def filter_plays(df: DataFrame, game: int | None = None, defense: str | None = None,
-                 quarter: int | None = None, play: int | None = None) -> DataFrame:
-    """Conjunction of the given equalities on a plays-shaped or tracking-shaped table."""
-    cond = F.lit(True)
-    for col, value in (("gameId", game), ("defensiveTeam", defense), ("quarter", quarter),
-                       ("playId", play)):
-        if value is not None:
-            cond = cond & (F.col(col) == F.lit(value))
-    return df.where(cond)
-
-
 def games_with_matchup(games: DataFrame) -> DataFrame:
     return games.select("gameId", "week",
                         matchup_label("homeTeamAbbr", "visitorTeamAbbr").alias("matchup"))
@@ -69,10 +58,16 @@ def plays_with_matchup(plays: DataFrame, games: DataFrame) -> DataFrame:
             .select(*PLAY_KEY, "week", "matchup", "defensiveTeam", "quarter"))
 
 
-def plays_for_matchup(df: DataFrame, games: DataFrame, week: int, matchup: str) -> DataFrame:
-    """Rows of the game(s) a week and matchup label resolve to, via a semi-join (no collect)."""
-    g = games_with_matchup(games).where((F.col("week") == week) & (F.col("matchup") == matchup))
-    return df.join(g.select("gameId"), "gameId", "left_semi")
+def requested_plays(requests: DataFrame, keys: DataFrame) -> DataFrame:
+    """The plays that drill-down requests lead to: ``(gameId, playId, week, matchup)``, each once.
+
+    ``requests`` name ``week``, ``matchup``, ``defensiveTeam``, ``quarter`` (null for all quarters) and ``playId``;
+    ``keys`` is :func:`plays_with_matchup`. Two games of a week can share a matchup, so a request can find two plays.
+    """
+    names = ["week", "matchup", "defensiveTeam", "playId"]
+    wanted = requests.select(*names, F.col("quarter").alias("_quarter")).distinct()
+    found = keys.join(wanted, names).where(F.col("_quarter").isNull() | (F.col("_quarter") == F.col("quarter")))
+    return found.select(*PLAY_KEY, "week", "matchup").distinct()
 
 
 def game_defense_quarters(plays: DataFrame) -> DataFrame:

@@ -36,6 +36,14 @@ def load_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[
     return {name: read_table(spark, folder, name) for name in names}
 
 
+def tables_version(spark: SparkSession, folder: str, names: Iterable[str]) -> str:
+    """A text that changes when a file of these tables is added, removed or rewritten."""
+    files = [spark.read.format("binaryFile").load(table_path(folder, name)).select("path", "modificationTime", "length")
+             for name in names]
+    every = reduce(DataFrame.unionAll, files)
+    return str(every.agg(F.sum(F.xxhash64(*every.columns).cast("decimal(20,0)"))).first()[0])
+
+
 def _blank_to_null(df: DataFrame) -> DataFrame:
     """Text cells are trimmed, and those then empty or ``NA`` become null; NaN doubles become null."""
     exprs: list[Column] = []
