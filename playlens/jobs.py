@@ -40,6 +40,10 @@ def defensive_impact_by_play_type(spark: SparkSession, folder: str) -> DataFrame
     return defense.defensive_impact_by_play_type(*_t(spark, folder, "tackles", "plays", "pbp"))
 
 
+def impact_in_leaderboard_order(spark: SparkSession, folder: str) -> DataFrame:
+    return defense.impact_in_leaderboard_order(*_t(spark, folder, "tackles", "plays", "pbp"))
+
+
 def defense_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return defense.defense_leaderboard(*_t(spark, folder, "tackles", "plays", "pbp"))
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlens.operators.tables import leaderboard, series_by_group
+from playlens.operators.tables import leaderboard, level_table, order_levels, series_by_group
 from playlens.sources.schemas import PLAY_KEY
 from playlens.sources.tables import pbp_play_keys
 
@@ -116,6 +116,17 @@ def defense_leaderboard(tackles: DataFrame, plays: DataFrame, pbp: DataFrame,
                          "total_negative_epa", "total_plays", "avg_DIR")
 
 
+def impact_in_leaderboard_order(tackles: DataFrame, plays: DataFrame, pbp: DataFrame,
+                                season: int = SEASON) -> DataFrame:
+    """DIR per team and play type, each team with its ``place`` by overall DIR, the lowest first.
+
+    A chart of run against pass then lists the teams as the chart of overall rates does.
+    """
+    places = level_table(team_defensive_impact(tackles, plays, pbp, season), "defensiveTeam", "avg_DIR")
+    by_type = defensive_impact_by_play_type(tackles, plays, pbp, season).drop("team_order")
+    return order_levels(by_type, "defensiveTeam", places, name="place")
+
+
 def rated_plays(plays: DataFrame, pbp: DataFrame, season: int = SEASON) -> DataFrame:
     """Plays of the season with known EPA, once each, with ``negative`` 1 where it is below 0."""
     known = plays.where(F.col("expectedPointsAdded").isNotNull())
@@ -318,6 +329,14 @@ SELECT CAST(row_number() OVER (ORDER BY avg_DIR DESC NULLS LAST, defensiveTeam A
 FROM d
 """
 
+IMPACT_IN_LEADERBOARD_ORDER_SQL = f"""
+WITH places AS (
+  SELECT defensiveTeam, CAST(row_number() OVER (ORDER BY avg_DIR NULLS LAST, defensiveTeam NULLS LAST) AS INT) AS place
+  FROM ({TEAM_DEFENSIVE_IMPACT_SQL}))
+SELECT t.* EXCLUDE (team_order), places.place
+FROM ({DEFENSIVE_IMPACT_BY_PLAY_TYPE_SQL}) t LEFT JOIN places ON t.defensiveTeam IS NOT DISTINCT FROM places.defensiveTeam
+"""
+
 _RATED_PLAYS_SQL = f"""
 SELECT DISTINCT gameId, playId, defensiveTeam, CASE WHEN expectedPointsAdded < 0 THEN 1 ELSE 0 END AS negative
 FROM plays p

@@ -7,7 +7,7 @@ rows take the columns that define the order and end it on a unique key.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,25 +47,6 @@ def restrict_to_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataF
     return df.join(keys.select(*on), on=list(on), how="left_semi")
 
 
-def enrich(df: DataFrame, dim: DataFrame, on: Sequence[str] | Mapping[str, str],
-           cols: Sequence[str], null_safe: bool = False) -> DataFrame:
-    """Left lookup of ``cols`` from ``dim``; unmatched rows keep nulls.
-
-    ``on`` is a list of shared names or a mapping from ``df`` names to ``dim`` names. The
-    planner broadcasts ``dim`` only when its measured size is under the broadcast threshold,
-    and sort-merges otherwise.
-    """
-    pairs = list(on.items()) if isinstance(on, Mapping) else [(c, c) for c in on]
-    right = dim.select(*[F.col(r).alias(f"_k{i}") for i, (_, r) in enumerate(pairs)],
-                       *[F.col(c) for c in cols])
-    cond = [
-        (df[left].eqNullSafe(right[f"_k{i}"]) if null_safe else df[left] == right[f"_k{i}"])
-        for i, (left, _) in enumerate(pairs)
-    ]
-    joined = df.join(right, on=cond, how="left")
-    return joined.select(*[df[c] for c in df.columns], *[right[c] for c in cols])
-
-
 def distinct_values(df: DataFrame, col: str, by: Sequence[str] = (),
                     descending: bool = False) -> DataFrame:
     """Distinct non-null values of ``col`` (per ``by``), numbered 1.. in sorted order.
@@ -103,20 +84,27 @@ def series_by_group(df: DataFrame, by: Sequence[str], order: str, cols: Sequence
     return df.groupBy(*by).agg(F.sort_array(F.collect_list(item)).alias(name))
 
 
-def order_levels(df: DataFrame, col: str, by: Column | str | None = None,
-                 descending: bool = False, name: str = "level") -> DataFrame:
-    """Numbers the distinct values of ``col`` 1.. by value (default) or by a metric.
+def level_table(df: DataFrame, col: str, by: str | None = None, descending: bool = False) -> DataFrame:
+    """The distinct values of ``col``, numbered 1.. as ``level``: by value, or by their greatest ``by``.
 
-    Meant for small, already aggregated tables (teams, categories).
+    Missing values come last. Meant for categories, whose distinct values fit one task.
     """
-    key = F.col(col) if by is None else (F.col(by) if isinstance(by, str) else by)
-    key = key.desc_nulls_last() if descending else key.asc_nulls_last()
-    return df.withColumn(name, F.row_number().over(Window.orderBy(key, F.col(col).asc_nulls_last())))
+    metric = F.max(by) if by else F.first(col)
+    values = df.groupBy(col).agg(metric.alias("_metric"))
+    order = F.desc_nulls_last("_metric") if descending else F.asc_nulls_last("_metric")
+    return values.select(col, F.row_number().over(Window.orderBy(order, F.asc_nulls_last(col))).alias("level"))
+
 
+def order_levels(df: DataFrame, col: str, like: DataFrame | None = None, name: str = "level") -> DataFrame:
+    """Adds the number of each row's ``col`` in a shared order of its values.
 
-def sort_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Ascending by the keys, missing values last."""
-    return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
+    ``like`` is a :func:`level_table`, also of another result, so that several results list their categories
+    alike; without it, values are numbered by themselves. Equal values have equal numbers, and those
+    absent from ``like`` null.
+    """
+    levels = level_table(df, col) if like is None else like
+    levels = levels.select(F.col(col).alias("_value"), F.col("level").alias("_level"))
+    return df.join(levels, F.col(col).eqNullSafe(F.col("_value")), "left").select(*df.columns, F.col("_level").alias(name))
 
 
 def leaderboard(df: DataFrame, metric: str, keys: Sequence[str], name: str = "position") -> DataFrame:

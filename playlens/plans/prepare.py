@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playlens.operators import tracking as trk
 from playlens.operators.defense import season_pbp
+from playlens.operators.tables import restrict_to_keys
 from playlens.sources.schemas import PLAY_KEY
 from playlens.sources.tables import current_run, new_run_folder, publish_run, read_tables
 
@@ -36,10 +37,9 @@ def prepare_tracking(spark: SparkSession, tables: Mapping[str, DataFrame], out_d
     They go to a new run folder, which becomes the current set once all ten are complete: a run
     that stops halfway changes nothing for readers (see :func:`current_tables`).
 
-    Tables are written in dependency order and the small ones (run keys, cohort, play
-    bounds) are read back before the large ones use them, so the tracking table is scanned
-    once for frame events and once for the clipped and narrowed rows, and no later step
-    recomputes an earlier one. Reading back also cuts the lineage: a lost executor never
+    Tables are written in dependency order and read back before later ones use them, so the
+    tracking table is scanned once for the cohort's rows, and frame events and clipped rows come from
+    that much smaller table. Reading back also cuts the lineage: a lost executor never
     recomputes the whole plan, and a rerun after a stop writes the same tables again.
     """
     run = new_run_folder(out_dir)
@@ -49,20 +49,16 @@ def prepare_tracking(spark: SparkSession, tables: Mapping[str, DataFrame], out_d
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    tracking = tables["tracking"]
     pbp22 = save("pbp22", season_pbp(tables["pbp"], season))
     runs = save("runs", pbp22.where(F.col("play_type") == play_type).select(*PLAY_KEY).distinct())
     cohort = save("rb_bc_plays", trk.carrier_cohort(tables["plays"], runs, tables["players"], position))
-    events = trk.cohort_frame_events(tracking, cohort)
-    frames = save("frames", trk.play_bounds(events))
-    keys = cohort.select(*PLAY_KEY)
-    normalized = trk.normalize_tracking(tracking)
-    clipped = trk.momentum(trk.clip_to_bounds(normalized, frames), tables["players"])
+    normalized = restrict_to_keys(trk.normalize_tracking(tables["tracking"]), cohort, PLAY_KEY)
+    tracking = save("tracking", normalized.sortWithinPartitions(*PLAY_KEY, "frameId"))
+    frames = save("frames", trk.play_bounds(tracking))
+    clipped = trk.momentum(trk.clip_to_bounds(tracking, frames), tables["players"])
     tracking_runs = save("tracking_runs", clipped.sortWithinPartitions(*PLAY_KEY, "frameId"))
-    save("tracking", normalized.join(keys, PLAY_KEY, "left_semi")
-         .sortWithinPartitions(*PLAY_KEY, "frameId"))
-    save("games", tables["games"].join(cohort.select("gameId").distinct(), "gameId", "left_semi"))
-    save("plays", tables["plays"].join(keys, PLAY_KEY, "left_semi"))
+    save("games", restrict_to_keys(tables["games"], cohort, ["gameId"]))
+    save("plays", restrict_to_keys(tables["plays"], cohort, PLAY_KEY))
     save("players", tables["players"])
     save("tackles", tables["tackles"])
     publish_run(spark, out_dir, run)

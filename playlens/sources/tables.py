@@ -10,8 +10,9 @@ import time
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,23 +79,26 @@ def read_csv_shards(
 ) -> DataFrame:
     """All CSV files of a folder whose name contains ``contains``, stacked by column name.
 
-    A shard is one file, or a folder of part files as Spark writes it. Files with the same header are
-    read in one scan, and the scans are stacked by name; a column that a file lacks is null. With a
-    schema, the result has its columns and types (a column outside it raises); without one, types are
-    inferred. Only file names and headers pass through the driver.
+    A shard is one file, or a folder of part files as Spark writes it. One job finds the first line of every
+    file, however many there are. Files with the same header are then read in one scan, and the scans are
+    stacked by name; a column that a file lacks is null. With a schema, the result has its columns and types
+    (a column outside it raises); without one, types are inferred. Only file names and headers pass through the driver.
     """
-    paths = f"{folder.rstrip('/')}/*{contains}*"
-    files = spark.read.format("binaryFile").load(paths).select("path")
+    lines = spark.read.text(f"{folder.rstrip('/')}/*{contains}*").select(
+        "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place"))
+    # A file begins in the block at 0, and the rows of a block are numbered in their order.
+    firsts = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    shards: dict[str, list[str]] = {}
+    for row in firsts.orderBy("file_path").collect():
+        shards.setdefault(row.header, []).append(unquote(row.file_path))
     reader = (spark.read.option("header", True).option("escape", '"').option("nullValue", "NA")
               .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True))
-    headers: dict[tuple[str, ...], list[str]] = {}
-    for path in sorted(r[0] for r in files.collect()):
-        headers.setdefault(tuple(reader.csv(path).columns), []).append(path)
     scans = []
-    for names, shards in headers.items():
+    # A schema stays set on the reader, so all headers are parsed before.
+    for paths, names in [(paths, reader.csv(paths[0]).columns) for paths in shards.values()]:
         typed = (reader.option("inferSchema", True) if schema is None
                  else reader.schema(T.StructType([schema[n] for n in names])))
-        scans.append(typed.csv(shards))
+        scans.append(typed.csv(paths))
     if schema is not None:
         scans.insert(0, spark.createDataFrame([], schema))
     return _blank_to_null(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans))
@@ -107,7 +111,7 @@ def pbp_play_keys(pbp: DataFrame) -> DataFrame:
     a whole number; ``playId`` is ``play_id`` as a whole number. Text that is not a number,
     ``NA``, null or a fraction gives null.
     """
-    text = F.trim(F.col("old_game_id"))
+    text = F.regexp_replace("old_game_id", r"^\s+|\s+$", "")
     # A cast alone would also read texts such as "2022090800d".
     game = F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
     return pbp.select(
@@ -150,6 +154,20 @@ def current_run(spark: SparkSession, folder: str) -> str:
     return runs.agg(F.max_by("run", "published")).first()[0]
 
 
+def superseded_runs(spark: SparkSession, folder: str, spare_hours: float = 24.0) -> DataFrame:
+    """Runs of ``folder`` that a later one replaced over ``spare_hours`` ago: ``(run, replaced_at)``.
+
+    The current run is never among them, nor one that a reader who began within that time may still be
+    reading. The library deletes no earlier output: give this list to whatever cleans the storage, and it
+    stops growing with the number of runs.
+    """
+    runs = spark.read.schema("run string, published bigint").parquet(f"{folder.rstrip('/')}/published")
+    # One row for each run, so ordering them in one task is cheap.
+    replaced = F.lead("published").over(Window.orderBy("published", "run"))
+    old = runs.select("run", replaced.alias("_replaced")).where(F.col("_replaced") < time.time_ns() - int(spare_hours * 3600e9))
+    return old.select("run", F.timestamp_micros(F.floor(F.col("_replaced") / 1000)).alias("replaced_at"))
+
+
 #: Tasks that write rows of one partition value, and so its files in one write.
 FILES_PER_VALUE = 4
 

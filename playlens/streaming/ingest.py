@@ -40,12 +40,11 @@ def shard_lines(spark: SparkSession, folder: str, pattern: str = "*.csv",
 
 
 def _typed(text, dtype: T.DataType):
-    t = F.trim(text)
-    missing = (t == "") | (t == "NA")
-    value = F.when(missing, F.lit(None)).otherwise(t)
+    """A cell under its declared type; empty and ``NA`` are missing, in texts only if there is nothing else."""
     if isinstance(dtype, T.StringType):
-        return F.when(missing, F.lit(None).cast("string")).otherwise(text)
-    cast = value.cast(dtype)
+        return F.when(~text.isin("", "NA"), text)
+    trimmed = F.trim(text)
+    cast = F.when(~trimmed.isin("", "NA"), trimmed).cast(dtype)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         cast = F.nanvl(cast, F.lit(None).cast(dtype))
     return cast

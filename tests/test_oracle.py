@@ -17,6 +17,7 @@ CASES = {
     "defensive_impact_by_play_type": (jobs.defensive_impact_by_play_type,
                                       defense.DEFENSIVE_IMPACT_BY_PLAY_TYPE_SQL),
     "defense_leaderboard": (jobs.defense_leaderboard, defense.DEFENSE_LEADERBOARD_SQL),
+    "impact_in_leaderboard_order": (jobs.impact_in_leaderboard_order, defense.IMPACT_IN_LEADERBOARD_ORDER_SQL),
     "negative_epa_rate": (jobs.negative_epa_rate, defense.NEGATIVE_EPA_RATE_SQL),
     "working_data": (jobs.working_data, defense.WORKING_DATA_SQL),
     "player_play_means": (jobs.player_play_means, defense.PLAYER_PLAY_MEANS_SQL),

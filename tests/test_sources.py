@@ -6,7 +6,8 @@ import pytest
 
 from playlens.operators.tables import drop_index_column, normalize_names
 from playlens.sources import SCHEMAS, read_csv, read_csv_shards, read_tables, write_tables
-from playlens.sources.tables import FILES_PER_VALUE, current_run, dealt_by, new_run_folder, publish_run
+from playlens.sources import tables
+from playlens.sources.tables import FILES_PER_VALUE, current_run, dealt_by, new_run_folder, publish_run, superseded_runs
 from tests.rows import frame, table
 
 
@@ -57,6 +58,18 @@ def test_readers_find_the_last_published_run(spark, scratch):
     assert current_run(spark, scratch) == last
 
 
+def test_replaced_runs_are_listed_after_a_while(spark, scratch, monkeypatch):
+    runs = [new_run_folder(scratch) for _ in range(3)]
+    hour = 3600 * 10**9
+    for run, at in zip(runs, (1, 2, 30)):
+        monkeypatch.setattr(tables.time, "time_ns", lambda at=at: at * hour)
+        publish_run(spark, scratch, run)
+    # The first was replaced after 2 hours, the second after 30; the third is the current one.
+    for now, old in ((31, runs[:1]), (53, runs[:1]), (55, runs[:2]), (999, runs[:2])):
+        monkeypatch.setattr(tables.time, "time_ns", lambda now=now: now * hour)
+        assert [r.run for r in superseded_runs(spark, scratch).orderBy("replaced_at").collect()] == old
+
+
 def test_write_and_read_tables_round_trip(spark, scratch):
     t = table(spark, "tracking", [frame(nfl=1), frame(nfl=None, frame_id=2)])
     run = new_run_folder(scratch)

@@ -6,12 +6,13 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
 from playlens.operators import defense, survey, tracking
 from playlens.sources.schemas import SCHEMAS
 from playlens.streaming import jobs as streams
 from playlens.streaming.common import table_stream
-from playlens.streaming.ingest import ingest_tracking_weeks, rejected_shards, shard_lines
+from playlens.streaming.ingest import decode_batch, ingest_tracking_weeks, rejected_shards, shard_lines
 from tests.rows import frame, table
 
 ARROW = {"LongType": pa.int64(), "IntegerType": pa.int32(), "StringType": pa.string(),
@@ -140,6 +141,14 @@ def test_shard_ingest_matches_by_name_and_rejects_bad_headers(spark, scratch):
         [f.dataType for f in SCHEMAS["tracking"].fields]
 
 
+def test_ingest_changes_no_text_but_empty_and_na(spark):
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.IntegerType())])
+    lines = ["name,n", "NA,NA", ",", " NA , NA ", "  , 3 ", " x,4"]
+    batch = spark.createDataFrame([("file", line) for line in lines], "file string, line string")
+    rows, _ = decode_batch(batch, schema)
+    assert {(r.name, r.n) for r in rows.collect()} == {(None, None), (" NA ", None), ("  ", 3), (" x", 4)}
+
+
 @pytest.mark.parametrize("name", ["tracking"])
 def test_table_stream_reads_declared_schema(spark, data_root, name):
     s = table_stream(spark, f"{data_root}/sf0.001", name)
