@@ -260,6 +260,10 @@ def approx_pass_probability_loess(spark: SparkSession, folder: str) -> DataFrame
     return smoothing.pass_probability_curve(player_play_means(spark, folder), approximate=True)
 
 
+def interpolated_pass_probability_loess(spark: SparkSession, folder: str) -> DataFrame:
+    return smoothing.pass_probability_curve(player_play_means(spark, folder), interpolate=True)
+
+
 # Streaming --------------------------------------------------------------------------------
 
 def _stream_dir(spark: SparkSession, name: str, folder: str) -> str:

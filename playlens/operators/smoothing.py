@@ -75,10 +75,13 @@ def _split(pts: DataFrame, low: np.ndarray, high: np.ndarray, count: int) -> np.
     return np.array([tuple(r)[2:] for r in rows], float)
 
 
-def bandwidths(pts: DataFrame, grid: list[float], q: int, n: int, tolerance: float = 0.0) -> np.ndarray:
-    """The q-th smallest ``|x - x0|`` of ``n`` points for every grid point, up to a relative error of ``tolerance``."""
+def bandwidths(pts: DataFrame, grid: list[float], q: int, n: int, low: float, high: float, tolerance: float = 0.0) -> np.ndarray:
+    """The q-th smallest ``|x - x0|`` for every grid point, up to a relative error of ``tolerance``.
+
+    There are ``n`` points, from ``low`` to ``high``.
+    """
     x0 = np.array(grid)[:, None]
-    cells = np.array([[grid[0], grid[-1], n]], float)
+    cells = np.array([[low, high, n]], float)
     while True:
         low, high, count = cells.T
         # No point of a cell is nearer or farther than this.
@@ -118,8 +121,11 @@ def power_sums(pts: DataFrame, edges: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return sums[:, :14], sums[:, 14:]
 
 
-def fitted_values(grid: np.ndarray, h: np.ndarray, edges: np.ndarray, x_sums: np.ndarray, y_sums: np.ndarray) -> list[float | None]:
-    """The local fit at each grid point, from the power sums of the intervals in its window."""
+def local_fits(grid: np.ndarray, h: np.ndarray, edges: np.ndarray, x_sums: np.ndarray, y_sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Value and slope of the local fit at each grid point, from the power sums of the intervals in its window.
+
+    Without three distinct points of weight, the value is their weighted mean and the slope 0; without any, both are NaN.
+    """
     middle, half = (edges[1:] + edges[:-1]) / 2, (edges[1:] - edges[:-1]) / 2
     x0, h = grid[:, None], np.where(h > 0, h, np.nan)[:, None]
     inside = (edges[:-1] >= np.maximum(x0 - h, edges[0])) & (edges[1:] <= np.minimum(x0 + h, edges[-1]))
@@ -137,20 +143,57 @@ def fitted_values(grid: np.ndarray, h: np.ndarray, edges: np.ndarray, x_sums: np
     S, T = [weighted(x_sums, k) for k in range(5)], [weighted(y_sums, k) for k in range(3)]
     minor = S[2] * S[4] - S[3] * S[3]
     det = S[0] * minor - S[1] * (S[1] * S[4] - S[2] * S[3]) + S[2] * (S[1] * S[3] - S[2] * S[2])
-    num = T[0] * minor - S[1] * (T[1] * S[4] - S[3] * T[2]) + S[2] * (T[1] * S[3] - S[2] * T[2])
+    value = T[0] * minor - S[1] * (T[1] * S[4] - S[3] * T[2]) + S[2] * (T[1] * S[3] - S[2] * T[2])
+    slope = S[0] * (T[1] * S[4] - S[3] * T[2]) - T[0] * (S[1] * S[4] - S[2] * S[3]) + S[2] * (S[1] * T[2] - S[2] * T[1])
     # Points on the edge of a window have no weight; what their sums leave is a rounding error.
     some = S[0] > 1e-12 * np.where(inside, x_sums[:, 0], 0).sum(axis=1)
     well_posed = some & (det > 1e-12 * S[0] * S[2] * S[4])
-    return [float(num[i] / det[i]) if well_posed[i] else float(T[0][i] / S[0][i]) if some[i] else None for i in range(len(grid))]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        mean = np.where(some, T[0] / S[0], np.nan)
+        return (np.where(well_posed, value / det, mean),
+                np.where(well_posed, slope / det / h[:, 0], np.where(some, 0.0, np.nan)))
+
+
+def fits_at(pts: DataFrame, places: list[float], q: int, n: int, low: float, high: float, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+    """Value and slope of the local fits at some places; the points lie between ``low`` and ``high``."""
+    h, x0 = bandwidths(pts, places, q, n, low, high, tolerance), np.array(places)
+    cuts = np.unique(np.concatenate([x0, x0 - h, x0 + h]))
+    edges = np.concatenate([[low], cuts[(cuts > low) & (cuts < high)], [high]])
+    return local_fits(x0, h, edges, *power_sums(pts, edges))
+
 
+def vertices(pts: DataFrame, span: float, cell: float, low: float, high: float, margin: float) -> list[float]:
+    """Places that cut the points into equal cells, halved until each holds at most a share ``span * cell`` of them.
 
-def loess_curve(points: DataFrame, x: str = "x", y: str = "y", span: float = SPAN,
-                grid_size: int = GRID, approximate: bool = False) -> DataFrame:
+    The first and the last lie a little outside the points.
+    """
+    halvings = max(math.ceil(-math.log2(span * cell)), 0)
+    shares = [i / 2**halvings for i in range(1, 2**halvings)]
+    inner = pts.agg(F.percentile_approx("x", shares, 10_000)).first()[0] if shares else []
+    room = margin * (high - low)
+    return [low - room, *sorted({v for v in inner if low < v < high}), high + room]
+
+
+def blended(grid: np.ndarray, places: np.ndarray, values: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+    """Cubic interpolation that meets the values and slopes at the places around each grid point."""
+    left = np.clip(np.searchsorted(places, grid, side="right") - 1, 0, len(places) - 2)
+    width = places[left + 1] - places[left]
+    t = (grid - places[left]) / width
+    return ((1 + 2 * t) * (1 - t)**2 * values[left] + t * (1 - t)**2 * width * slopes[left]
+            + t**2 * (3 - 2 * t) * values[left + 1] + t**2 * (t - 1) * width * slopes[left + 1])
+
+
+def loess_curve(points: DataFrame, x: str = "x", y: str = "y", span: float = SPAN, grid_size: int = GRID,
+                approximate: bool = False, interpolate: bool = False, cell: float = 0.2, margin: float = 0.1) -> DataFrame:
     """``(grid_index, x, fitted)`` of the LOESS curve of ``y`` on ``x``.
 
     Where fewer than three distinct ``x`` carry weight the local fit is undetermined; the
     weighted mean (or null without weight) is returned there. ``approximate`` allows bandwidths an error of
     a thousandth, which saves scans of very large inputs.
+
+    ``interpolate`` fits at the corners of cells alone and blends in between, so that a grid can have any number of
+    points. Cells hold at most a share ``span * cell`` of the points, and the outer ones reach beyond the
+    points by ``margin`` of their range.
     """
     spark: SparkSession = points.sparkSession
     pts = (points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
@@ -165,17 +208,17 @@ def loess_curve(points: DataFrame, x: str = "x", y: str = "y", span: float = SPA
     q = int(math.floor(span * n))
     fitted: list[float | None] = [None] * len(grid)
     if q >= 1 and low < high:
-        h = bandwidths(pts, grid, q, n, 1e-3 if approximate else 0.0)
-        x0 = np.array(grid)
-        cuts = np.unique(np.concatenate([x0, x0 - h, x0 + h]))
-        edges = np.concatenate([[low], cuts[(cuts > low) & (cuts < high)], [high]])
-        fitted = fitted_values(x0, h, edges, *power_sums(pts, edges))
+        places = vertices(pts, span, cell, low, high, margin) if interpolate else grid
+        values, slopes = fits_at(pts, places, q, n, low, high, 1e-3 if approximate else 0.0)
+        if interpolate:
+            values = blended(np.array(grid), np.array(places), values, slopes)
+        fitted = [None if math.isnan(v) else v for v in values.tolist()]
     return spark.createDataFrame(list(zip(range(1, len(grid) + 1), grid, fitted)), schema)
 
 
-def pass_probability_curve(means: DataFrame, approximate: bool = False) -> DataFrame:
+def pass_probability_curve(means: DataFrame, **options: bool) -> DataFrame:
     """LOESS of mean pass probability on mean distance per frame over play-entity points."""
-    return loess_curve(means, "avg_distance", "avg_pass_prob", SPAN, GRID, approximate)
+    return loess_curve(means, "avg_distance", "avg_pass_prob", SPAN, GRID, **options)
 
 
 # Reference SQL (DuckDB dialect): the exact curve over the points of player_play_means.
