@@ -62,15 +62,18 @@ def clamp(value: Column | str, lo: float = 10, hi: float = 110) -> Column:
     return F.when(v.isNotNull(), F.least(F.greatest(v, F.lit(lo)), F.lit(hi)))
 
 
-def fixed_width_bin(value: Column | str, width: int) -> tuple[Column, Column]:
-    """Right-closed bins of ``width`` from 0, the first one holding 0.
+def fixed_width_bin(value: Column | str, width: int, closed: str = "right") -> tuple[Column, Column]:
+    """Bins of ``width`` from 0: right-closed ones, the first also holding 0, or left-closed ones.
 
     Returns ``(bin_index, bin_label)``: for ``v >= 0`` the index is
     ``max(ceil(v / width) - 1, 0)`` and the label ``i*w-(i+1)*w-1`` (``0-4``); a null or
-    negative value gives null for both.
+    negative value gives null for both. With ``closed="left"`` the index is ``floor(v / width)``, and a
+    whole number lies in the bin whose label holds it.
     """
+    if closed not in ("left", "right"):
+        raise ValueError(f"closed must be left or right, not {closed!r}")
     v = _col(value)
-    index = F.when(v >= 0, F.greatest(F.ceil(v / F.lit(width)) - 1, F.lit(0)).cast("int"))
+    index = F.floor(v / F.lit(width)).cast("int") if closed == "left" else F.when(v >= 0, F.greatest(F.ceil(v / F.lit(width)) - 1, F.lit(0)).cast("int"))
     label = F.concat((index * width).cast("string"), F.lit("-"),
                      ((index + 1) * width - 1).cast("string"))
     return index, label

@@ -8,12 +8,13 @@ Spark work before returning). These are the entry points a scheduler or notebook
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlens import sources
-from playlens.operators import defense, plays, pursuit, smoothing, survey, survey_export, tracking
+from playlens.operators import defense, feed_checks, plays, pursuit, smoothing, survey, survey_export, tracking
 from playlens.plans import explorer, prepare
 from playlens.session import fingerprint, shared_dir
-from playlens.sources.tables import read_table
+from playlens.sources.tables import new_run_folder, read_table, read_tables, write_tables
 from playlens.streaming import jobs as streams
 from playlens.streaming.common import table_stream
 
@@ -40,6 +41,10 @@ def defensive_impact_by_play_type(spark: SparkSession, folder: str) -> DataFrame
     return defense.defensive_impact_by_play_type(*_t(spark, folder, "tackles", "plays", "pbp"))
 
 
+def opponent_adjusted_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return defense.opponent_adjusted_impact(*_t(spark, folder, "tackles", "plays", "pbp"))
+
+
 def impact_in_leaderboard_order(spark: SparkSession, folder: str) -> DataFrame:
     return defense.impact_in_leaderboard_order(*_t(spark, folder, "tackles", "plays", "pbp"))
 
@@ -147,6 +152,24 @@ def publish_curated_tables(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.table_report(prepare.current_tables(spark, _curated_dir(spark, folder)))
 
 
+def audit_tracking(spark: SparkSession, folder: str) -> DataFrame:
+    """Names each play's problems, and writes tracking with the rows of unusable plays in a folder of their own."""
+    tracking, known = _t(spark, folder, "tracking", "plays")
+    run = new_run_folder(shared_dir(spark, "curated", "audited_tracking", fingerprint(folder)))
+    write_tables({"problems": feed_checks.audit_tracking(tracking, known)}, run)
+    problems = read_tables(spark, run, ["problems"])["problems"]
+    write_tables({"tracking": feed_checks.sorted_out(tracking, problems)}, run, {"tracking": ["verdict"]})
+    return problems
+
+
+def reconcile_play_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Compares the two feeds of plays; feed rows without a readable play key are written to a table of their own."""
+    feed = load_pbp_seasons(spark, folder)
+    unkeyed = feed.where(F.col("gameId").isNull() | F.col("playId").isNull())
+    write_tables({"without_play_key": unkeyed}, new_run_folder(shared_dir(spark, "curated", "play_feeds", fingerprint(folder))))
+    return feed_checks.reconcile_play_feeds(read_table(spark, folder, "plays"), feed)
+
+
 def defender_separation(spark: SparkSession, folder: str) -> DataFrame:
     return pursuit.defender_separation(*_t(spark, folder, "tracking", "plays"))
 
@@ -218,6 +241,11 @@ def clean_survey_export(spark: SparkSession, folder: str) -> DataFrame:
     return survey_export.clean_survey_export(read_table(spark, folder, "survey_export"))
 
 
+def survey_export_drift(spark: SparkSession, folder: str) -> DataFrame:
+    exported = survey_export.with_survey_names(clean_survey_export(spark, folder))
+    return survey_export.export_drift(_clean(spark, folder), exported)
+
+
 def survey_histograms(spark: SparkSession, folder: str) -> DataFrame:
     return survey.survey_histograms(_clean(spark, folder))
 

@@ -79,14 +79,25 @@ def _impact(facts: DataFrame, by: list[str]) -> DataFrame:
     return agg.withColumn("avg_DIR", F.col("total_negative_epa") / F.col("total_plays"))
 
 
+def counted_plays(tackles: DataFrame, plays: DataFrame, pbp: DataFrame, season: int = SEASON) -> DataFrame:
+    """Plays of the season that have a tackle record and known EPA, each once, with both teams."""
+    known = plays.where(F.col("expectedPointsAdded").isNotNull())
+    return (known.select(*PLAY_KEY, "defensiveTeam", "possessionTeam", "expectedPointsAdded").dropDuplicates(list(PLAY_KEY))
+            .join(tackles.select(*PLAY_KEY), PLAY_KEY, "left_semi")
+            .join(season_pbp(pbp, season).select(*PLAY_KEY), PLAY_KEY, "left_semi"))
+
+
 def team_defensive_impact(tackles: DataFrame, plays: DataFrame, pbp: DataFrame,
-                          season: int = SEASON) -> DataFrame:
+                          season: int = SEASON, grain: str = "record") -> DataFrame:
     """Per defending team: negative-EPA tackle facts, all tackle facts, and their ratio.
 
-    A play counts once per tackle record (and per matching play-by-play row); plays without
-    tackles are absent.
+    A play counts once per tackle record (and per matching play-by-play row), or once in all with
+    ``grain="play"``; plays without tackles are absent.
     """
-    facts = weighted_facts(tackles, plays, pbp, season)
+    if grain not in ("record", "play"):
+        raise ValueError(f"grain must be record or play, not {grain!r}")
+    facts = (counted_plays(tackles, plays, pbp, season).withColumn("facts", F.lit(1)) if grain == "play"
+             else weighted_facts(tackles, plays, pbp, season))
     return _impact(facts, ["defensiveTeam"]).select(
         "defensiveTeam", "total_negative_epa", "total_plays", "avg_DIR")
 
@@ -127,6 +138,27 @@ def impact_in_leaderboard_order(tackles: DataFrame, plays: DataFrame, pbp: DataF
     return order_levels(by_type, "defensiveTeam", places, name="place")
 
 
+def opponent_adjusted_impact(tackles: DataFrame, plays: DataFrame, pbp: DataFrame,
+                             season: int = SEASON) -> DataFrame:
+    """DIR per defence, every play counted once, beside what its opponents allow other defences.
+
+    A play is expected to be negative as often as its offence's plays against all other defences are.
+    ``expected_DIR`` is the mean over the defence's plays with such an expectation, and ``DIR_over_expected``
+    how far its own rate on them is above it. Only pairs of teams are compared, after counting their plays.
+    """
+    pairs = counted_plays(tackles, plays, pbp, season).groupBy("defensiveTeam", "possessionTeam").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(negative_epa_flag().cast("long")).alias("negative"))
+    offence = Window.partitionBy("possessionTeam")
+    others = pairs.withColumns({"_n": F.sum("n").over(offence) - F.col("n"),
+                                "_negative": F.sum("negative").over(offence) - F.col("negative")})
+    met = F.col("_n") > 0
+    plays_met = F.sum(F.when(met, F.col("n")))
+    expected = F.sum(F.when(met, F.col("n") * F.col("_negative") / F.col("_n"))) / plays_met
+    return others.groupBy("defensiveTeam").agg(
+        F.sum("n").alias("total_plays"), F.sum("negative").alias("total_negative_epa"), (F.sum("negative") / F.sum("n")).alias("avg_DIR"),
+        expected.alias("expected_DIR"), (F.sum(F.when(met, F.col("negative"))) / plays_met - expected).alias("DIR_over_expected"))
+
+
 def rated_plays(plays: DataFrame, pbp: DataFrame, season: int = SEASON) -> DataFrame:
     """Plays of the season with known EPA, once each, with ``negative`` 1 where it is below 0."""
     known = plays.where(F.col("expectedPointsAdded").isNotNull())
@@ -337,6 +369,18 @@ SELECT t.* EXCLUDE (team_order), places.place
 FROM ({DEFENSIVE_IMPACT_BY_PLAY_TYPE_SQL}) t LEFT JOIN places ON t.defensiveTeam IS NOT DISTINCT FROM places.defensiveTeam
 """
 
+OPPONENT_ADJUSTED_IMPACT_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT gameId, playId, defensiveTeam, possessionTeam, CAST(expectedPointsAdded < 0 AS INT) AS negative FROM plays p
+  WHERE expectedPointsAdded IS NOT NULL
+    AND EXISTS (SELECT 1 FROM tackles t WHERE t.gameId = p.gameId AND t.playId = p.playId)
+    AND EXISTS (SELECT 1 FROM ({PBP_KEYS_SQL}) b WHERE b.gameId = p.gameId AND b.playId = p.playId)),
+e AS (SELECT c.*, (SELECT avg(o.negative) FROM c o WHERE o.possessionTeam = c.possessionTeam AND o.defensiveTeam <> c.defensiveTeam) AS expected FROM c)
+SELECT defensiveTeam, count(*) AS total_plays, sum(negative) AS total_negative_epa, avg(negative) AS avg_DIR, avg(expected) AS expected_DIR,
+       avg(negative) FILTER (expected IS NOT NULL) - avg(expected) AS DIR_over_expected
+FROM e GROUP BY defensiveTeam
+"""
+
 _RATED_PLAYS_SQL = f"""
 SELECT DISTINCT gameId, playId, defensiveTeam, CASE WHEN expectedPointsAdded < 0 THEN 1 ELSE 0 END AS negative
 FROM plays p

@@ -176,14 +176,14 @@ def _clean_sql(limit: int | None, keep_row: bool) -> str:
 # Reference SQL (DuckDB dialect over the raw tables as views).
 
 CLEAN_SURVEY_SQL = _clean_sql(10000, keep_row=False)
-_CLEAN_ALL = _clean_sql(None, keep_row=True)
+CLEAN_SURVEY_ALL_SQL = _clean_sql(None, keep_row=True)
 
-SURVEY_SEGMENT_SQL = f"SELECT * FROM ({_CLEAN_ALL}) WHERE age IS NOT NULL"
+SURVEY_SEGMENT_SQL = f"SELECT * FROM ({CLEAN_SURVEY_ALL_SQL}) WHERE age IS NOT NULL"
 
-SURVEY_PAIR_PROJECTION_SQL = f"SELECT file_row, age, flight_distance, satisfaction FROM ({_CLEAN_ALL})"
+SURVEY_PAIR_PROJECTION_SQL = f"SELECT file_row, age, flight_distance, satisfaction FROM ({CLEAN_SURVEY_ALL_SQL})"
 
 SURVEY_MODEL_FRAME_SQL = f"""
-SELECT file_row, {", ".join(FEATURES)}, satisfaction FROM ({_CLEAN_ALL})
+SELECT file_row, {", ".join(FEATURES)}, satisfaction FROM ({CLEAN_SURVEY_ALL_SQL})
 WHERE {" AND ".join(f"{c} IS NOT NULL" for c in ("file_row", *FEATURES, LABEL))}
 """
 
@@ -192,17 +192,17 @@ SURVEY_HISTOGRAMS_SQL = " UNION ALL ".join(
            satisfaction, count(*) AS Count
     FROM (SELECT '{c}' AS column_name,
                  CASE WHEN {c} >= 0 THEN CAST(greatest(ceil({c} / {w}) - 1, 0) AS INT) END AS bin_index,
-                 satisfaction FROM ({_CLEAN_ALL}))
+                 satisfaction FROM ({CLEAN_SURVEY_ALL_SQL}))
     GROUP BY column_name, bin_index, satisfaction"""
     for c, w in BIN_WIDTHS)
 
 SURVEY_CATEGORY_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, satisfaction, count(*) AS Count "
-    f"FROM ({_CLEAN_ALL}) GROUP BY 2, 3" for c in (*CATEGORIES, *RATINGS))
+    f"FROM ({CLEAN_SURVEY_ALL_SQL}) GROUP BY 2, 3" for c in (*CATEGORIES, *RATINGS))
 
 _SHARE_COUNTS = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, satisfaction, count(*) AS Count "
-    f"FROM ({_CLEAN_ALL}) GROUP BY 2, 3" for c in SHARE_COLUMNS)
+    f"FROM ({CLEAN_SURVEY_ALL_SQL}) GROUP BY 2, 3" for c in SHARE_COLUMNS)
 
 SURVEY_LABEL_SHARES_SQL = f"""
 SELECT column_name, value, satisfaction, Count,
@@ -212,9 +212,9 @@ FROM ({_SHARE_COUNTS})
 
 SURVEY_VALUE_RANGES_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST(min({c}) AS DOUBLE) AS min_value, "
-    f"CAST(max({c}) AS DOUBLE) AS max_value FROM ({_CLEAN_ALL})" for c in NUMERIC)
+    f"CAST(max({c}) AS DOUBLE) AS max_value FROM ({CLEAN_SURVEY_ALL_SQL})" for c in NUMERIC)
 
 SURVEY_CATEGORY_LEVELS_SQL = f"""
 SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) AS INT) AS level
-FROM ({" UNION ".join(f"SELECT DISTINCT '{c}' AS column_name, {c} AS value FROM ({_CLEAN_ALL}) WHERE {c} IS NOT NULL" for c in (*CATEGORIES, LABEL))})
+FROM ({" UNION ".join(f"SELECT DISTINCT '{c}' AS column_name, {c} AS value FROM ({CLEAN_SURVEY_ALL_SQL}) WHERE {c} IS NOT NULL" for c in (*CATEGORIES, LABEL))})
 """

@@ -7,10 +7,11 @@ that a file holding a large share of all lines is still spread over several task
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlens.operators.survey import CATEGORIES, FEATURES, LABEL, ZERO_AS_MISSING
+from playlens.functions.columns import fixed_width_bin
+from playlens.operators.survey import BIN_WIDTHS, CATEGORIES, CLEAN_SURVEY_ALL_SQL, FEATURES, LABEL, ZERO_AS_MISSING
 from playlens.operators.tables import drop_incomplete, sentinel_to_null
 
 # Columns of the analysis table in the survey tool's wording (with ``_`` for spaces and signs).
@@ -71,6 +72,36 @@ def with_survey_names(clean: DataFrame) -> DataFrame:
     return clean.select(*[F.col(c).alias(survey_name(c)) for c in EXPORT_COLUMNS])
 
 
+def export_drift(survey: DataFrame, export: DataFrame) -> DataFrame:
+    """How often each value occurs among the surveyed and the newly exported returns, column by column.
+
+    Both tables are cleaned, under the survey's names. Ages, distances and delays are compared in left-closed bins. ``level``
+    numbers a column's values in the survey's order, so that new ones stand out by having none. Each return is
+    read once, and only counts of values are shuffled.
+    """
+    widths = dict(BIN_WIDTHS)
+
+    def item(name: str) -> Column:
+        place, text = F.lit(None).cast("double"), F.col(name).cast("string")
+        if name in widths:
+            place, text = fixed_width_bin(name, widths[name], closed="left")
+        elif name in FEATURES:
+            place = F.col(name)
+        return F.struct(F.lit(name).alias("column_name"), text.alias("value"), place.cast("double").alias("place"))
+
+    columns = [*FEATURES, *CATEGORIES, LABEL]
+    counts = [side.select(F.inline(F.array(*[item(c) for c in columns]))).groupBy("column_name", "value", "place").agg(
+        *[F.count(F.lit(1)).alias(n) if n == name else F.lit(0).cast("long").alias(n) for n in ("survey_count", "export_count")])
+        for side, name in ((survey, "survey_count"), (export, "export_count"))]
+    both = counts[0].unionByName(counts[1]).groupBy("column_name", "value", "place").agg(
+        F.sum("survey_count").alias("survey_count"), F.sum("export_count").alias("export_count"))
+    column = Window.partitionBy("column_name")
+    leveled = F.col("value").isNotNull() & (F.col("survey_count") > 0)
+    level = F.row_number().over(column.orderBy(F.desc(leveled), "place", "value"))
+    shares = [(F.col(f"{side}_count") / F.nullif(F.sum(f"{side}_count").over(column), F.lit(0))).alias(f"{side}_share") for side in ("survey", "export")]
+    return both.select("column_name", "value", F.when(leveled, level).alias("level"), "survey_count", "export_count", *shares)
+
+
 def scorable(clean: DataFrame) -> DataFrame:
     """Returns under the survey table's names that have every feature of the classifier."""
     return drop_incomplete(with_survey_names(clean), FEATURES)
@@ -95,3 +126,29 @@ t AS (
   FROM c JOIN h USING (file_id) WHERE line_number > 1)
 SELECT * FROM t WHERE {" AND ".join(f"{c} IS NOT NULL" for c in EXPORT_COLUMNS if survey_name(c) in ZERO_AS_MISSING)}
 """
+
+
+def _values_sql(column: str) -> str:
+    """A column's values as number and text, in left-closed bins where it has a width."""
+    width = dict(BIN_WIDTHS).get(column)
+    if width:
+        low = f"CAST({width} * floor({column} / {width}) AS INT)"
+        return f"SELECT '{column}' AS column_name, {low} AS place, {low} || '-' || ({low} + {width - 1}) AS value"
+    return f"SELECT '{column}' AS column_name, {column if column in FEATURES else 'NULL'} AS place, CAST({column} AS VARCHAR) AS value"
+
+
+_SIDES = {"survey": CLEAN_SURVEY_ALL_SQL,
+          "export": f"SELECT {', '.join(f'{c} AS {survey_name(c)}' for c in EXPORT_COLUMNS)} FROM ({CLEAN_SURVEY_EXPORT_SQL})"}
+_COUNTS = {side: " UNION ALL ".join(f"{_values_sql(c)}, count(*) AS n FROM {side}_rows GROUP BY ALL" for c in (*FEATURES, *CATEGORIES, LABEL))
+           for side in _SIDES}
+
+EXPORT_DRIFT_SQL = f"""
+WITH survey_rows AS ({_SIDES["survey"]}), export_rows AS ({_SIDES["export"]}),
+s AS (SELECT *, CASE WHEN value IS NOT NULL THEN row_number() OVER (PARTITION BY column_name ORDER BY place NULLS LAST, value NULLS LAST) END AS level
+      FROM ({_COUNTS["survey"]})),
+e AS ({_COUNTS["export"]})
+SELECT coalesce(s.column_name, e.column_name) AS column_name, coalesce(s.value, e.value) AS value, CAST(s.level AS INT) AS level,
+       coalesce(s.n, 0) AS survey_count, coalesce(e.n, 0) AS export_count, coalesce(s.n, 0) / (SELECT nullif(count(*), 0) FROM survey_rows) AS survey_share,
+       coalesce(e.n, 0) / (SELECT nullif(count(*), 0) FROM export_rows) AS export_share
+FROM s FULL JOIN e ON s.column_name = e.column_name AND s.value IS NOT DISTINCT FROM e.value
+"""

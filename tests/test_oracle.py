@@ -6,7 +6,7 @@ Runs on the small tables with nulls, repeated rows and repeated keys (``odd``).
 import pytest
 
 from playlens import jobs
-from playlens.operators import defense, models, plays, pursuit, smoothing, survey, survey_export, tracking
+from playlens.operators import defense, feed_checks, models, plays, pursuit, smoothing, survey, survey_export, tracking
 from playlens.plans import classifier, prepare
 from playlens.streaming import jobs as streams
 from tests.compare import assert_same_rows, duck
@@ -18,6 +18,10 @@ CASES = {
                                       defense.DEFENSIVE_IMPACT_BY_PLAY_TYPE_SQL),
     "defense_leaderboard": (jobs.defense_leaderboard, defense.DEFENSE_LEADERBOARD_SQL),
     "impact_in_leaderboard_order": (jobs.impact_in_leaderboard_order, defense.IMPACT_IN_LEADERBOARD_ORDER_SQL),
+    "opponent_adjusted_impact": (jobs.opponent_adjusted_impact, defense.OPPONENT_ADJUSTED_IMPACT_SQL),
+    "audit_tracking": (jobs.audit_tracking, feed_checks.AUDIT_TRACKING_SQL),
+    "reconcile_play_feeds": (jobs.reconcile_play_feeds, feed_checks.RECONCILE_PLAY_FEEDS_SQL),
+    "survey_export_drift": (jobs.survey_export_drift, survey_export.EXPORT_DRIFT_SQL),
     "negative_epa_rate": (jobs.negative_epa_rate, defense.NEGATIVE_EPA_RATE_SQL),
     "working_data": (jobs.working_data, defense.WORKING_DATA_SQL),
     "player_play_means": (jobs.player_play_means, defense.PLAYER_PLAY_MEANS_SQL),
