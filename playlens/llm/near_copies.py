@@ -8,6 +8,7 @@ sketch are aligned word by word before they are linked.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,15 +22,19 @@ from playlens.llm.components import connected_components
 
 POSITION_BITS = 24
 TOP = np.uint64(2**64 - 1)
-#: Of the texts that a sketch leaves to be compared with all others, so many are in one block.
-BLOCK_TEXTS = 500
+#: Sketches of up to so many texts have their pairs listed; those of larger ones are compared in blocks of texts.
+LISTED_TEXTS, BLOCK_TEXTS = 20, 2000
+#: Texts to be aligned are broadcast if they have no more words than this, of three bytes each.
+BROADCAST_WORDS = 10_000_000
+#: Counters of an outline.
+BINS = 512
 
 
 class WordHashes(dict):
     """Hashes of words, remembered while a task runs."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace")) | 1
         return value
@@ -90,8 +95,29 @@ def order_sketches(words: np.ndarray, sizes: np.ndarray, k: int, minima: int, sk
     return out
 
 
+def word_codes(words: np.ndarray) -> np.ndarray:
+    """Word hashes as one of 50,000 characters."""
+    return (words >> np.uint64(20)) % np.uint64(50_000) + np.uint64(256)
+
+
+def outlines(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each text, how many of its words fall to each of BINS counters.
+
+    What two outlines have in common bounds from above how many words can stay in place between their texts. A counter
+    holds 255 words at most; how many a text has beyond that follows from its size.
+    """
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    bins = text * BINS + (word_codes(words) % np.uint64(BINS)).astype(np.int64)
+    return np.minimum(np.bincount(bins, minlength=len(sizes) * BINS), 255).reshape(-1, BINS).astype(np.uint8)
+
+
+def spelt(words: np.ndarray) -> str:
+    """A single character for each word, so that string alignment aligns words."""
+    return word_codes(words).astype("<u2").tobytes().decode("utf-16-le")
+
+
 def sketch_texts(docs: DataFrame, doc_id: str, text: str, k: int, minima: int, sketches: int) -> DataFrame:
-    """``id, content`` (hash of the words in order) and ``sketches`` of every text that has a word and an id."""
+    """Of every text that has a word and an id: ``id, content`` (hash of the words in order), ``sketches``, ``outline`` and ``spelt``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
@@ -103,66 +129,148 @@ def sketch_texts(docs: DataFrame, doc_id: str, text: str, k: int, minima: int, s
                     continue
                 found = order_sketches(words, sizes[some], k, minima, sketches)
                 ends = np.cumsum(sizes)
-                content = [xxhash.xxh3_128_digest(words[ends[i] - sizes[i]:ends[i]].tobytes()) for i in some]
+                own = [words[ends[i] - sizes[i]:ends[i]] for i in some]
                 flat = pa.array(found.view(np.int64).reshape(-1))
                 yield pa.RecordBatch.from_arrays([
-                    rows.column(0).take(pa.array(some)), pa.array(content, pa.binary()),
+                    rows.column(0).take(pa.array(some)), pa.array([xxhash.xxh3_128_digest(w.tobytes()) for w in own], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, sketches), pa.int32()), flat),
-                ], ["id", "content", "sketches"])
+                    pa.array([o.tobytes() for o in outlines(words, sizes[some])], pa.binary()), pa.array(map(spelt, own), pa.string()),
+                ], ["id", "content", "sketches", "outline", "spelt"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return docs.where(F.col(doc_id).isNotNull()).select(doc_id, text).mapInArrow(
-        run, f"id {kind}, content binary, sketches array<long>")
+        run, f"id {kind}, content binary, sketches array<long>, outline binary, spelt string")
 
 
-def one_character_a_word(text: Column) -> Column:
-    """A text with a single character for each word, so that string alignment aligns words."""
-    @F.arrow_udf("string")
-    def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hashes = WordHashes()
-        for batch in batches:
-            spelt = []
-            for value in batch:
-                words, _ = flat_words([value.as_py()], hashes)
-                code = (words >> np.uint64(20)) % np.uint64(50_000) + np.uint64(256)
-                spelt.append(code.astype("<u2").tobytes().decode("utf-16-le"))
-            yield pa.array(spelt, pa.string())
-    return spell(text)
-
-
-def verified(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, similarity: float) -> DataFrame:
-    """The pairs ``a, b`` whose texts align with at most ``1 - similarity`` edits for each word of the longer."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    spelt = (small_side(ends).join(docs.select(F.col(doc_id).alias("id"), text), "id")
-             .groupBy("id").agg(F.min(text).alias("t"))
-             .select("id", one_character_a_word(F.col("t")).alias("w")))
-    spelt = stored(spelt, "aligned-texts")
-    both = (pairs.join(spelt.select(F.col("id").alias("a"), F.col("w").alias("wa")), "a")
-            .join(spelt.select(F.col("id").alias("b"), F.col("w").alias("wb")), "b")
+def within_edits(a: str, b: str, most: int) -> bool:
+    """Whether ``most`` edits of single characters turn one text into the other.
+
+    Aligns within a band of ``most`` places to either side of the diagonal. Whole columns of the band are whole numbers whose bits
+    say where the distance rises or falls from one row to the next (Hyyrö 2003), so a column takes a few operations.
+    """
+    if len(a) < len(b):
+        a, b = b, a
+    if len(a) - len(b) > most or len(a) <= most:
+        return len(a) <= most
+    # Every character without a partner takes an edit. Most unlike texts are told apart by that count.
+    if len(a) - (Counter(a) & Counter(b)).total() > most:
+        return False
+    width = 2 * most + 2
+    full, top = (1 << width) - 1, 1 << (width - 1)
+    places: dict[str, int] = {}
+    for i, char in enumerate(a):
+        places[char] = places.get(char, 0) | 1 << i
+    rises, falls, distance = full ^ ((1 << (width - most - 1)) - 1), 0, most
+    start, corner = most + 1 - width, len(a) - most
+    side = top >> 1
+    for i, char in enumerate(b):
+        match = places.get(char, 0)
+        match = (match >> start if start >= 0 else match << -start) & full
+        start += 1
+        diagonal = (((match & rises) + rises) ^ rises | match | falls) & full
+        right_rises, right_falls = falls | full ^ (diagonal | rises), diagonal & rises
+        if i < corner:
+            # Down the band's lower edge, the distance never falls again by more than the rest of b is long.
+            distance += not diagonal & top
+            if distance > most + len(b) - corner:
+                return False
+        else:
+            distance += bool(right_rises & side) - bool(right_falls & side)
+            side >>= 1
+        rises = right_falls | full ^ (diagonal >> 1 | right_rises)
+        falls = diagonal >> 1 & right_rises
+    return distance <= most
+
+
+def aligned(a: str, b: str, most: str) -> Column:
+    """Whether the texts of two columns are within ``most`` edits of each other."""
+    @F.arrow_udf("boolean")
+    def align(a: pa.Array, b: pa.Array, most: pa.Array) -> pa.Array:
+        return pa.array([within_edits(x.as_py(), y.as_py(), n.as_py()) for x, y, n in zip(a, b, most)], pa.bool_())
+    return align(a, b, most)
+
+
+def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a, b`` whose texts align with at most ``1 - similarity`` edits for each word of the longer.
+
+    ``texts`` has ``id`` and ``spelt``.
+    """
+    ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
+    # Dealt anew: pairs are small, but each is much work.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pairs.repartition(tasks, "a", "b")
+    wanted = stored(texts.select("id", "spelt").join(small_side(ends), "id", "left_semi").groupBy("id").agg(F.min("spelt").alias("w")), "aligned-texts")
+    if (wanted.agg(F.sum(F.length("w"))).first()[0] or 0) <= BROADCAST_WORDS:
+        wanted = F.broadcast(wanted)
+    both = (pairs.join(wanted.select(F.col("id").alias("a"), F.col("w").alias("wa")), "a")
+            .join(wanted.select(F.col("id").alias("b"), F.col("w").alias("wb")), "b")
             .withColumn("most", F.floor(F.greatest(F.length("wa"), F.length("wb")) * (1 - similarity) + 1e-9).cast("int")))
-    # With a bound, the alignment only fills the band that the bound leaves.
-    return both.where(F.expr("abs(length(wa) - length(wb)) <= most AND levenshtein(wa, wb, most) >= 0")).select("a", "b")
+    return both.where("abs(length(wa) - length(wb)) <= most").where(aligned("wa", "wb", "most")).select("a", "b")
 
 
-def pairs_between_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs ``a, b`` of texts that agree on a sketch but are in different groups.
+def plausible_pairs(texts: pa.Table, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of the pairs of an ``outside`` text and another one whose sizes and outlines allow the similarity.
 
-    ``members`` has ``sketch, node``, ``groups`` has ``node, component``; a text without a group is one by itself. One end of each
-    such pair is outside the sketch's largest group, so only the texts outside are paired with all others, in
-    blocks that different tasks can take. A sketch whose texts are all in one group gives no pairs.
+    Pairs of one component are left out, and of the pairs of two outside texts, one order.
+    """
+    outside, size, component, node, inner = (texts[c].to_numpy() for c in ("outside", "size", "component", "node", "inner"))
+    outline = np.frombuffer(b"".join(texts["outline"].to_pylist()), np.uint8).reshape(-1, BINS)
+    beyond = size - outline.sum(axis=1, dtype=np.int64)
+    others = np.flatnonzero(~outside)
+    others = others[np.argsort(size[others], kind="stable")]
+    sizes, shapes = size[others], outline[others]
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for x in np.flatnonzero(outside):
+        low, high = np.searchsorted(sizes, [size[x] * similarity - 1e-6, size[x] / similarity + 1e-6])
+        near = others[low:high]
+        shared = np.minimum(shapes[low:high], outline[x]).sum(axis=1, dtype=np.int64) + np.minimum(beyond[near], beyond[x])
+        fits = ((shared >= similarity * np.maximum(sizes[low:high], size[x]) - 1e-6) & (component[near] != component[x])
+                & (inner[near] | (node[near] > node[x])))
+        right.append(near[fits])
+        left.append(np.full(len(right[-1]), x))
+    return np.concatenate(left), np.concatenate(right)
+
+
+def pairs_between_groups(members: DataFrame, groups: DataFrame, outlined: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of texts that agree on a sketch, are in different groups and can be similar.
+
+    ``members`` has ``sketch, node``, ``groups`` has ``node, component``; a text without a group is one by itself. ``outlined`` has
+    ``node, size, outline``. One end of each such pair is outside the sketch's largest group, so only the texts outside meet all
+    others. A passage that many unlike texts share brings them all together: such sketches are compared in
+    blocks, and a pair becomes a row only if sizes and outlines allow the similarity. That excludes no similar pair.
     """
     grouped = members.join(groups, "node", "left").select("sketch", "node", F.coalesce("component", "node").alias("component"))
     sizes = grouped.groupBy("sketch", "component").agg(F.count("node").alias("n"))
     mixed = (sizes.groupBy("sketch").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n"), F.count("n").alias("groups"))
              .where("groups > 1")
-             .select("sketch", F.col("most.component").alias("largest"), F.ceil((F.col("n") - F.col("most.n")) / BLOCK_TEXTS).alias("blocks")))
-    rows = stored(grouped.join(mixed, "sketch"), "mixed-sketches")
-    outside = rows.where("component != largest").select(
-        "sketch", F.pmod(F.xxhash64("node"), "blocks").alias("block"), F.col("node").alias("x"), F.col("component").alias("cx"))
-    others = rows.select("sketch", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
-                         F.col("node").alias("y"), F.col("component").alias("cy"), "largest")
-    return (outside.join(others, ["sketch", "block"]).where("cx != cy and (cy = largest or x < y)")
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+             .select("sketch", "n", F.col("most.component").alias("largest"), F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks"),
+                     F.ceil((F.col("n") - F.col("most.n")) / BLOCK_TEXTS).alias("outer_blocks")))
+    rows = stored(grouped.join(mixed, "sketch").withColumn("inner", F.col("component") == F.col("largest")), "mixed-sketches")
+
+    few = rows.where(F.col("n") <= LISTED_TEXTS)
+    outer = few.where("NOT inner").select("sketch", F.col("node").alias("x"), F.col("component").alias("cx"))
+    other = few.select("sketch", F.col("node").alias("y"), F.col("component").alias("cy"), "inner")
+    listed = outer.join(other, "sketch").where("cx != cy AND (inner OR x < y)").select("x", "y")
+
+    many = rows.where(F.col("n") > LISTED_TEXTS).join(outlined, "node")
+
+    def numbers(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    def block(count: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(count))
+
+    columns = ["sketch", "node", "component", "inner", "size", "outline"]
+    tiles = (many.where("NOT inner").select(*columns, F.lit(True).alias("outside"), block("outer_blocks").alias("i"), numbers("blocks").alias("j"))
+             .unionByName(many.select(*columns, F.lit(False).alias("outside"), numbers("outer_blocks").alias("i"), block("blocks").alias("j"))))
+
+    def compare(texts: pa.Table) -> pa.Table:
+        left, right = plausible_pairs(texts, similarity)
+        return pa.table({"x": texts["node"].take(pa.array(left)), "y": texts["node"].take(pa.array(right))})
+
+    kind = members.schema["node"].dataType.simpleString()
+    compared = tiles.groupBy("sketch", "i", "j").applyInArrow(compare, f"x {kind}, y {kind}")
+    return listed.unionByName(compared).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8,
@@ -187,7 +295,7 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     agreed = stored(agreed.join(least, "sketch").where("a != b"), "agreed")
     members = agreed.select("sketch", F.col("b").alias("node")).unionByName(agreed.select("sketch", F.col("a").alias("node")).distinct())
     compared = agreed.select("a", "b")
-    links = stored(verified(agreed.select("a", "b").distinct(), docs, doc_id, text, similarity), "verified")
+    links = stored(verified(agreed.select("a", "b").distinct(), seen, similarity), "verified")
     for _ in range(rounds - 1):
         left = agreed.join(links, ["a", "b"], "left_anti").drop("a")
         least = left.groupBy("sketch").agg(F.min("b").alias("a"), F.count("b").alias("n")).where("n > 1").drop("n")
@@ -195,11 +303,12 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         if agreed.isEmpty():
             break
         compared = compared.unionByName(agreed.select("a", "b"))
-        more = verified(agreed.select("a", "b").distinct(), docs, doc_id, text, similarity)
+        more = verified(agreed.select("a", "b").distinct(), seen, similarity)
         links = stored(links.unionByName(more).distinct(), "verified")
     groups = stored(connected_components(links), "groups")
-    rest = stored(pairs_between_groups(members, groups).join(compared, ["a", "b"], "left_anti"), "rest")
-    more = stored(verified(rest, docs, doc_id, text, similarity), "verified")
+    outlined = seen.select(F.col("id").alias("node"), F.length("spelt").alias("size"), "outline").dropDuplicates(["node"])
+    rest = stored(pairs_between_groups(members, groups, outlined, similarity).join(compared, ["a", "b"], "left_anti"), "rest")
+    more = stored(verified(rest, seen, similarity), "verified")
     if not more.isEmpty():
         links = links.unionByName(more)
         groups = connected_components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(more))
