@@ -195,7 +195,8 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
 
     ``texts`` has ``id`` and ``spelt``.
     """
-    ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
+    # Each side is reduced to its few texts before the two meet.
+    ends = stored(pairs.select(F.col("a").alias("id")).distinct().union(pairs.select("b").distinct()).distinct(), "compared-ids")
     # Dealt anew: pairs are small, but each is much work.
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = pairs.repartition(tasks, "a", "b")
