@@ -212,8 +212,11 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
 def plausible_pairs(texts: pa.Table, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of the pairs of an ``outside`` text and another one whose sizes and outlines allow the similarity.
 
-    Pairs of one component are left out, and of the pairs of two outside texts, one order.
+    Pairs of one component are left out, and of the pairs of two outside texts, one order. A pair that shares several
+    sketches belongs to the first of them.
     """
+    own = np.array(texts["sketches"].to_pylist(), np.int64)
+    sketch = texts["sketch"][0].as_py()
     outside, size, component, node, inner = (texts[c].to_numpy() for c in ("outside", "size", "component", "node", "inner"))
     outline = np.frombuffer(b"".join(texts["outline"].to_pylist()), np.uint8).reshape(-1, BINS)
     beyond = size - outline.sum(axis=1, dtype=np.int64)
@@ -227,7 +230,9 @@ def plausible_pairs(texts: pa.Table, similarity: float) -> tuple[np.ndarray, np.
         shared = np.minimum(shapes[low:high], outline[x]).sum(axis=1, dtype=np.int64) + np.minimum(beyond[near], beyond[x])
         fits = ((shared >= similarity * np.maximum(sizes[low:high], size[x]) - 1e-6) & (component[near] != component[x])
                 & (inner[near] | (node[near] > node[x])))
-        right.append(near[fits])
+        near = near[fits]
+        first = (own[near] == own[x]).argmax(axis=1)
+        right.append(near[own[near, first] == sketch])
         left.append(np.full(len(right[-1]), x))
     return np.concatenate(left), np.concatenate(right)
 
@@ -236,7 +241,7 @@ def pairs_between_groups(members: DataFrame, groups: DataFrame, outlined: DataFr
     """Pairs ``a, b`` of texts that agree on a sketch, are in different groups and can be similar.
 
     ``members`` has ``sketch, node``, ``groups`` has ``node, component``; a text without a group is one by itself. ``outlined`` has
-    ``node, size, outline``. One end of each such pair is outside the sketch's largest group, so only the texts outside meet all
+    ``node, size, outline, sketches``. One end of each such pair is outside the sketch's largest group, so only the texts outside meet all
     others. A passage that many unlike texts share brings them all together: such sketches are compared in
     blocks, and a pair becomes a row only if sizes and outlines allow the similarity. That excludes no similar pair.
     """
@@ -261,7 +266,7 @@ def pairs_between_groups(members: DataFrame, groups: DataFrame, outlined: DataFr
     def block(count: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.col(count))
 
-    columns = ["sketch", "node", "component", "inner", "size", "outline"]
+    columns = ["sketch", "node", "component", "inner", "size", "outline", "sketches"]
     tiles = (many.where("NOT inner").select(*columns, F.lit(True).alias("outside"), block("outer_blocks").alias("i"), numbers("blocks").alias("j"))
              .unionByName(many.select(*columns, F.lit(False).alias("outside"), numbers("outer_blocks").alias("i"), block("blocks").alias("j"))))
 
@@ -307,7 +312,7 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         more = verified(agreed.select("a", "b").distinct(), seen, similarity)
         links = stored(links.unionByName(more).distinct(), "verified")
     groups = stored(connected_components(links), "groups")
-    outlined = seen.select(F.col("id").alias("node"), F.length("spelt").alias("size"), "outline").dropDuplicates(["node"])
+    outlined = seen.select(F.col("id").alias("node"), F.length("spelt").alias("size"), "outline", "sketches").dropDuplicates(["node"])
     rest = stored(pairs_between_groups(members, groups, outlined, similarity).join(compared, ["a", "b"], "left_anti"), "rest")
     more = stored(verified(rest, seen, similarity), "verified")
     if not more.isEmpty():

@@ -44,10 +44,13 @@ def test_bounds_exclude_no_similar_pair():
     shapes = near_copies.outlines(flat, sizes)
     n = len(texts)
     table = pa.table({"node": np.tile(np.arange(n), 2), "component": np.tile(np.arange(n), 2), "size": np.tile(sizes, 2), "inner": [False] * 2 * n,
-                      "outside": [True] * n + [False] * n, "outline": [o.tobytes() for o in shapes] * 2})
+                      "outside": [True] * n + [False] * n, "outline": [o.tobytes() for o in shapes] * 2,
+                      "sketch": [5] * 2 * n, "sketches": [[i, 5, 6] for i in range(n)] * 2})
     left, right = near_copies.plausible_pairs(table, 0.8)
     found = {(a, b - n) for a, b in zip(left.tolist(), right.tolist())}
     spelt = [near_copies.spelt(words[t]) for t in texts]
     similar = {(i, j) for i in range(n) for j in range(i + 1, n)
                if near_copies.within_edits(spelt[i], spelt[j], int(0.2 * max(sizes[i], sizes[j]) + 1e-9))}
+    later = table.set_column(table.column_names.index("sketch"), "sketch", pa.array([6] * 2 * n))
+    assert not len(near_copies.plausible_pairs(later, 0.8)[0])
     assert similar <= found and len(similar) >= 10 and len(found) < n * (n - 1) / 4
