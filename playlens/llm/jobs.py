@@ -49,8 +49,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, learnt from two thirds of the labelled ones."""
     docs = table(spark, folder, "documents")
     held_out = fold("doc_id", 3) == 1
-    dictionaries = language.learn_dictionaries(docs.where(~held_out))
-    found = language.identify_language(docs.select("doc_id", "text"), dictionaries)
+    labelled = docs.where(~held_out)
+    dictionaries = language.learn_dictionaries(labelled)
+    found = language.identify_language(docs.select("doc_id", "text"), dictionaries,
+                                       min_margin=language.learn_margin(labelled, dictionaries))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"),
                         F.col("lang_rejected").alias("rejected"))
 

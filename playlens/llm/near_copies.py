@@ -280,7 +280,7 @@ def pairs_between_groups(members: DataFrame, groups: DataFrame, outlined: DataFr
 
 
 def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8,
-                      k: int = 5, minima: int = 2, sketches: int = 20, rounds: int = 2) -> DataFrame:
+                      k: int = 5, minima: int = 2, sketches: int = 64, rounds: int = 2) -> DataFrame:
     """``doc_id, class_id, n_links, kept``: each text with the smallest id of its group of near copies.
 
     Texts are compared as lower-case words. Equal texts form a group at once and enter the search
@@ -289,6 +289,9 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     own wording. Null and empty texts, and texts without an id, are in no group with others: their
     class is their own id. Rows that share an id count as one. An empty table gives no rows.
 
+    Two texts of 200 words, of which every fifth to sixth was replaced at random (similarity 0.81), agree on one of the 64
+    sketches nine times in ten, and nearly always at 0.85 or more.
+
     Of the texts that agree on a sketch, all are compared with the smallest, and those
     that fail are compared with the smallest of the rest, for ``rounds`` rounds in all. This joins most copies at little cost. Then
     all texts that agree on a sketch and are still in different groups are compared, so no link
@@ -297,6 +300,7 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     seen = stored(sketch_texts(docs, doc_id, text, k, minima, sketches), "sketches")
     heads = stored(seen.groupBy("content").agg(F.min("id").alias("head"), F.min("sketches").alias("sketches")), "contents")
     agreed = heads.select(F.col("head").alias("b"), F.explode("sketches").alias("sketch"))
+    agreed = agreed.repartition("sketch")  # shuffled once, for the groups and for the join with them
     least = agreed.groupBy("sketch").agg(F.min("b").alias("a"), F.count("b").alias("n")).where("n > 1").drop("n")
     agreed = stored(agreed.join(least, "sketch").where("a != b"), "agreed")
     members = agreed.select("sketch", F.col("b").alias("node")).unionByName(agreed.select("sketch", F.col("a").alias("node")).distinct())
@@ -331,12 +335,17 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The documents without those that are near copies of a kept one; repeated rows are kept once."""
-    copies = near_copy_classes(docs, doc_id, text, **options).where(F.col("class_id") != F.col(doc_id)).select(doc_id)
-    copies = stored(copies, "copies")
-    rest = docs.join(small_side(copies), doc_id, "left_anti").select(*docs.columns)
-    repeated = stored(docs.groupBy(doc_id).count().where("count > 1").select(doc_id), "repeated-ids")
+    """The documents without those that are near copies of a kept one; repeated rows are kept once.
+
+    Where rows with different texts share an id, each text is judged by itself. Rows without an id are all kept.
+    """
+    repeated = stored(docs.where(F.col(doc_id).isNotNull()).groupBy(doc_id).count().where("count > 1").select(doc_id), "repeated-ids")
     if repeated.isEmpty():
-        return rest
-    once = rest.join(small_side(repeated), doc_id, "left_semi").dropDuplicates([doc_id, text]).select(*docs.columns)
-    return rest.join(small_side(repeated), doc_id, "left_anti").select(*docs.columns).unionByName(once)
+        copies = near_copy_classes(docs, doc_id, text, **options).where(F.col("class_id") != F.col(doc_id)).select(doc_id)
+        return docs.join(small_side(stored(copies, "copies")), doc_id, "left_anti").select(*docs.columns)
+    rows = docs.withColumn("_row", F.concat_ws(":", F.col(doc_id).cast("string"), F.xxhash64(text)))
+    rows = rows.withColumn("_row", F.when(F.col(doc_id).isNotNull(), F.col("_row")))
+    copies = near_copy_classes(rows, "_row", text, **options).where("class_id != _row").select("_row")
+    rest = rows.join(small_side(stored(copies, "copies")), "_row", "left_anti")
+    once = rest.where("_row IS NOT NULL").dropDuplicates(["_row"])
+    return once.unionByName(rest.where("_row IS NULL")).select(*docs.columns)

@@ -26,12 +26,12 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 
 def revisits(pages: DataFrame, page_id: str, html: str, min_bytes: int) -> DataFrame:
-    """``page, refers_to`` of every page whose payload another page with a larger id has too."""
+    """``page, digest, refers_to`` of every page whose payload another page with a larger id has too."""
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     large = pages.select(F.col(page_id).alias("page"), F.sha1(payload).alias("digest"), F.octet_length(payload).alias("n"))
     large = large.where((F.col("n") >= min_bytes) & F.col("page").isNotNull()).select("page", "digest")
     return (spread_aggregate(large, ["digest"], F.col("page"), {"refers_to": ("max", "page")})
-            .where("page < refers_to").select("page", "refers_to").distinct())
+            .where("page < refers_to").distinct())
 
 
 def field(name: str, value: Column) -> Column:
@@ -46,9 +46,11 @@ def write_monolithic(pages: DataFrame, path: str, page_id: str = "page_id", url:
     The payload is the page in UTF-8; a null page has an empty one. Of the pages with equal payloads of at least
     ``min_revisit_bytes``, the one with the largest id is written whole (repeated rows of it too), and
     the others are ``revisit`` records that refer to it. A page without an id is always written whole.
+    Different pages may share an id: each is compared by its own payload.
     """
     again = stored(revisits(pages, page_id, html, min_revisit_bytes), "revisits")
     rows = pages.select(F.col(page_id).alias("page"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("payload"))
+    rows = rows.withColumn("digest", F.sha1(F.col("payload").cast("binary")))
     is_revisit = F.col("refers_to").isNotNull()
     block = F.concat(F.lit(HTTP_HEAD), F.when(is_revisit, F.lit("")).otherwise(F.col("payload")))
     record = F.concat(
@@ -59,12 +61,12 @@ def write_monolithic(pages: DataFrame, path: str, page_id: str = "page_id", url:
         field("WARC-Target-URI", F.col("url")),
         field("WARC-Refers-To", F.when(is_revisit, F.format_string("<urn:page:%s>", F.col("refers_to")))),
         field("WARC-Profile", F.when(is_revisit, REVISIT_PROFILE)),
-        field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.sha1(F.col("payload").cast("binary")))),
+        field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         field("Payload-Length", F.octet_length("payload")),
         field("Content-Type", F.lit("application/http; msgtype=response")),
         field("Content-Length", F.octet_length("block")),
         F.lit("\r\n"), F.col("block"), F.lit("\r\n"))  # the writer's line end closes the record
-    (rows.join(small_side(again), "page", "left").withColumn("block", block).select(record.alias("value"))
+    (rows.join(small_side(again), ["page", "digest"], "left").withColumn("block", block).select(record.alias("value"))
      .write.option("compression", "gzip").option("lineSep", "\r\n").text(path))
 
 
