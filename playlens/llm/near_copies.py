@@ -258,7 +258,9 @@ def pairs_between_groups(members: DataFrame, groups: DataFrame, outlined: DataFr
     other = few.select("sketch", F.col("node").alias("y"), F.col("component").alias("cy"), "inner")
     listed = outer.join(other, "sketch").where("cx != cy AND (inner OR x < y)").select("x", "y")
 
-    many = rows.where(F.col("n") > LISTED_TEXTS).join(outlined, "node")
+    many = rows.where(F.col("n") > LISTED_TEXTS)
+    wanted = stored(many.select("node").distinct(), "outlined-ids")
+    many = many.join(outlined.join(small_side(wanted), "node", "left_semi").dropDuplicates(["node"]), "node")
 
     def numbers(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
@@ -316,7 +318,7 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         more = verified(agreed.select("a", "b").distinct(), seen, similarity)
         links = stored(links.unionByName(more).distinct(), "verified")
     groups = stored(connected_components(links), "groups")
-    outlined = seen.select(F.col("id").alias("node"), F.length("spelt").alias("size"), "outline", "sketches").dropDuplicates(["node"])
+    outlined = seen.select(F.col("id").alias("node"), F.length("spelt").alias("size"), "outline", "sketches")
     rest = stored(pairs_between_groups(members, groups, outlined, similarity).join(compared, ["a", "b"], "left_anti"), "rest")
     more = stored(verified(rest, seen, similarity), "verified")
     if not more.isEmpty():
