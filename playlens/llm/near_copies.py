@@ -302,7 +302,8 @@ def near_copy_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     seen = stored(sketch_texts(docs, doc_id, text, k, minima, sketches), "sketches")
     heads = stored(seen.groupBy("content").agg(F.min("id").alias("head"), F.min("sketches").alias("sketches")), "contents")
     agreed = heads.select(F.col("head").alias("b"), F.explode("sketches").alias("sketch"))
-    agreed = agreed.repartition("sketch")  # shuffled once, for the groups and for the join with them
+    # Shuffled once, for the groups and for the join with them: without nulls, both read the same rows.
+    agreed = agreed.where("b IS NOT NULL AND sketch IS NOT NULL").repartition("sketch")
     least = agreed.groupBy("sketch").agg(F.min("b").alias("a"), F.count("b").alias("n")).where("n > 1").drop("n")
     agreed = stored(agreed.join(least, "sketch").where("a != b"), "agreed")
     members = agreed.select("sketch", F.col("b").alias("node")).unionByName(agreed.select("sketch", F.col("a").alias("node")).distinct())
