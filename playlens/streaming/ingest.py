@@ -14,12 +14,14 @@ row lands exactly once. Late rows and exact repeats are kept as delivered.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playlens.operators.tables import checkpointed
 from playlens.sources.schemas import TRACKING
 from playlens.sources.tables import dealt_by
 from playlens.streaming.common import run_available
@@ -53,34 +55,36 @@ def _typed(text, dtype: T.DataType):
 def decode_batch(batch: DataFrame, schema: T.StructType = TRACKING) -> tuple[DataFrame, DataFrame]:
     """``(rows, rejected)`` of one micro-batch of shard lines.
 
-    A header line is recognised with a cheap split (tokens, quotes stripped, that name
-    declared columns); only data lines go through the CSV parser, once per line. Files whose
+    A header line is recognised by its cells (quotes stripped), which name declared columns;
+    only data lines are parsed, once per line. Files whose
     header is not exactly the declared set of names, or that have none, go to ``rejected``.
     """
     names = [f.name for f in schema.fields]
     known = F.array(*[F.lit(n) for n in names])
-    tokens = F.transform(F.split(F.col("line"), ","), lambda v: F.trim(F.regexp_replace(v, '"', "")))
-    lines = (batch.where(F.trim("line") != "")
-             .select("file", "line", tokens.alias("tokens")))
+    unquoted = F.replace(F.col("line"), F.lit('"'), F.lit(""))
     # A header names at least two declared columns; a data line would need two cells that
     # spell column names. Whether the header is exactly right is checked below.
-    named = F.size(F.filter("tokens", lambda v: F.array_contains(known, v)))
-    lines = lines.withColumn("is_header", named >= 2)
-    headers = (lines.where("is_header").groupBy("file")
-               .agg(F.first("tokens").alias("header"), F.count(F.lit(1)).alias("_h")))
-    valid = ((F.size("header") == len(names)) & (F.size(F.array_distinct("header")) == len(names))
-             & (F.size(F.array_except("header", known)) == 0) & (F.col("_h") == 1))
-    headers = headers.withColumn("valid", valid)
-    good = headers.where("valid").select("file", "header")
+    name = f" *(?:{'|'.join(map(re.escape, names))}) *"
+    is_header = F.concat(F.lit(","), unquoted).rlike(rf"(?s),{name},(?:.*,)?{name}(?:,|\z)")
+    lines = batch.where(F.trim("line") != "")
+    headers = lines.groupBy("file").agg(F.collect_list(F.when(is_header, F.col("line"))).alias("headers"))
+    line = F.get("headers", F.lit(0))
+    cells = F.transform(F.split(F.replace(line, F.lit('"'), F.lit("")), ","), F.trim)
+    headers = headers.select("file", F.size("headers").alias("n"), line.alias("header_line"), cells.alias("header"))
+    valid = ((F.col("n") == 1) & (F.size("header") == len(names)) & (F.size(F.array_distinct("header")) == len(names))
+             & (F.size(F.array_except("header", known)) == 0))
+    places = [(F.array_position("header", n) - 1).cast("int").alias(f"at{i}") for i, n in enumerate(names)]
+    headers = checkpointed(headers.select("file", "header_line", *places, F.coalesce(valid, F.lit(False)).alias("valid")))
     # Rejected: a wrong header, or no header line at all.
-    rejected = lines.select("file").distinct().join(good, "file", "left_anti")
-    data = lines.where(~F.col("is_header")).select("file", "line").join(good, "file")
-    parsed = data.select("header", F.from_csv("line", _fields_schema(len(names)),
-                                              {"escape": '"'}).alias("r"))
-    fields = parsed.select("header", F.array(*[F.col(f"r.f{i}") for i in range(len(names))]).alias("fields"))
-    rows = fields.select(*[
-        _typed(F.element_at("fields", F.array_position("header", f.name).cast("int")), f.dataType).alias(f.name)
-        for f in schema.fields])
+    rejected = headers.where(~F.col("valid")).select("file")
+    # One row for each file, so the data lines stay where they are.
+    data = lines.join(F.broadcast(headers.where("valid")), "file").where(F.col("line") != F.col("header_line"))
+    # Most lines have no quotes and need no parser.
+    parsed = F.array(F.from_csv("line", _fields_schema(len(names)), {"escape": '"'}))
+    quoted = F.get(F.transform(parsed, lambda r: F.array(*[r[f"f{i}"] for i in range(len(names))])), F.lit(0))
+    fields = F.when(F.contains(F.col("line"), F.lit('"')), quoted).otherwise(F.split("line", ","))
+    rows = data.withColumn("fields", fields).select(*[
+        _typed(F.get("fields", F.col(f"at{i}")), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
     return rows, rejected
 
 

@@ -149,6 +149,16 @@ def test_ingest_changes_no_text_but_empty_and_na(spark):
     assert {(r.name, r.n) for r in rows.collect()} == {(None, None), (" NA ", None), ("  ", 3), (" x", 4)}
 
 
+def test_shard_lines_are_parsed_once_and_where_they_are(spark, capsys):
+    """A parse for each field, or a shuffle of all lines, would make large shards take hours."""
+    names = [f.name for f in SCHEMAS["tracking"].fields]
+    batch = spark.createDataFrame([("file", ",".join(names)), ("file", ",".join(["1"] * len(names)))], "file string, line string")
+    decode_batch(batch)[0].explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
+    assert plan.count("from_csv(") == 1
+
+
 @pytest.mark.parametrize("name", ["tracking"])
 def test_table_stream_reads_declared_schema(spark, data_root, name):
     s = table_stream(spark, f"{data_root}/sf0.001", name)
