@@ -158,6 +158,17 @@ def test_language_margin_rejects_unlearnt_languages(spark):
     assert language.learn_margin(labelled.limit(0), {}) == 0
 
 
+def test_language_margin_is_measured_on_all_other_texts(spark, monkeypatch):
+    # Made-up languages of 80 words each; 20 texts of each make its dictionary.
+    texts = [(" ".join(random.Random(i).choices(words(k, 80).split(), k=40)), str(k)) for i in range(300) for k in (1, 2)]
+    labelled = spark.createDataFrame(texts * 2, "text string, lang string")
+    dictionaries = language.learn_dictionaries(labelled, texts_per_language=20)
+    measured, identify = [], language.identify_language
+    monkeypatch.setattr(language, "identify_language", lambda docs, *a, **k: measured.append(docs) or identify(docs, *a, **k))
+    assert language.learn_margin(labelled, dictionaries, texts_per_language=20) > 0
+    assert measured[0].select("text").distinct().count() == len(set(texts)) - 40
+
+
 def test_vectors_match_brute_force(spark):
     r = np.random.default_rng(5)
     centres = r.standard_normal((40, 32))
