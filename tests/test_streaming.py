@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from playlens.operators import defense, survey, tracking
 from playlens.sources.schemas import SCHEMAS
+from playlens.sources.tables import dealt_by
 from playlens.streaming import jobs as streams
 from playlens.streaming.common import table_stream
 from playlens.streaming.ingest import decode_batch, ingest_tracking_weeks, rejected_shards, shard_lines
@@ -159,6 +160,16 @@ def test_shard_lines_are_parsed_once_and_where_they_are(spark, capsys):
     assert plan.count("from_csv(") == 1
 
 
+def test_normalize_stream_shuffles_rows_before_it_adds_columns(spark, scratch, monkeypatch):
+    """The motion columns are made after the rows are dealt by game."""
+    dealt = []
+    monkeypatch.setattr(streams, "dealt_by", lambda df, cols: dealt.append(df.columns) or dealt_by(df, cols))
+    os.makedirs(f"{scratch}/in")
+    write_rows(f"{scratch}/in/tracking_a.parquet", "tracking", [frame(nfl=1, frame_id=1)])
+    streams.stream_normalize_tracking(spark, table_stream(spark, f"{scratch}/in", "tracking"), f"{scratch}/out")
+    assert dealt == [[f.name for f in SCHEMAS["tracking"].fields]]
+
+
 @pytest.mark.parametrize("name", ["tracking"])
 def test_table_stream_reads_declared_schema(spark, data_root, name):
     s = table_stream(spark, f"{data_root}/sf0.001", name)
