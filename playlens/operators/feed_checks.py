@@ -26,7 +26,9 @@ def audit_tracking(tracking: DataFrame, plays: DataFrame) -> DataFrame:
     a play's problems are told from those counts. Repeated rows change nothing.
     """
     ends = F.collect_set(F.when(F.col("event").isin(*END_EVENTS), F.struct("frameId", "event")))
-    entities = tracking.groupBy(*PLAY_KEY, "nflId").agg(
+    # Dealt by play first: both counts then hold a share of the plays, not sets for all plays of a large file.
+    rows = tracking.select(*PLAY_KEY, "nflId", "frameId", "event", "playDirection").repartition(*PLAY_KEY)
+    entities = rows.groupBy(*PLAY_KEY, "nflId").agg(
         F.min("frameId").alias("first"), F.max("frameId").alias("last"), F.size(F.collect_set("frameId")).alias("frames"),
         F.min(F.when(F.col("event").isin(*SNAP_EVENTS), F.col("frameId"))).alias("snap"), ends.alias("ends"),
         F.max(F.col("playDirection").isNull()).alias("undirected"))

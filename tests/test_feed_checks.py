@@ -1,5 +1,7 @@
 """Checks of the feeds, adjusted rates and drift on small made-up tables with results worked out by hand."""
 
+import re
+
 import pytest
 
 from playlens.functions.columns import fixed_width_bin
@@ -83,3 +85,11 @@ def test_new_values_stand_out_in_drift(spark):
         ("cleanliness", "10"): (2, 1, 1, third, 0.5), ("cleanliness", "3"): (None, 0, 1, 0.0, 0.5)}
     alone = survey_export.export_drift(surveyed, exported.limit(0)).where("column_name = 'age'").collect()
     assert all(r.export_share is None and r.export_count == 0 for r in alone)
+
+
+def test_audit_deals_tracking_by_play_before_it_counts(spark, capsys):
+    """Counting before the shuffle would hold sets for all plays of a file in one task."""
+    feed_checks.audit_tracking(table(spark, "tracking", [frame(nfl=1, frame_id=1)]), table(spark, "plays", [])).explain()
+    plan = capsys.readouterr().out
+    assert "REPARTITION_BY_COL" in plan
+    assert not re.search(r"hashpartitioning\(gameId#\w+, playId#\w+, nflId", plan)
