@@ -51,7 +51,7 @@ TEXTS = [
 
 
 def test_secrets_match_a_plain_search(spark):
-    rows = spark.createDataFrame([(i, t, "clash", "clash") for i, t in enumerate(TEXTS)] * 2, "doc_id int, text string, start string")
+    rows = spark.createDataFrame([(i, t, "clash", "clash") for i, t in enumerate(TEXTS)] * 2, "doc_id int, text string, _spans string, start string")
     found = secrets.find_secrets(rows)
     assert found.columns == ["doc_id", "text", "_spans", "start", "secrets"]
     got = found.collect()
