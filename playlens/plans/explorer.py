@@ -30,14 +30,17 @@ LOOKUP_PLAYS = 200_000
 
 def explorer_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     tracking, plays, players, games = (tables[n] for n in ("tracking", "plays", "players", "games"))
-    frames = pv.play_frames(tracking, plays, players).withColumn("label", pv.hover_label())
-    return {
-        "frames": dealt_by(frames, ["gameId"]).sortWithinPartitions(*PLAY_KEY, "frameId"),
-        "markers": dealt_by(pv.field_markers(plays, tracking), ["gameId"]),
-        "metrics": dealt_by(pv.play_metrics(plays, games), ["gameId"]),
-        "details": dealt_by(pv.play_details(plays), ["gameId"]),
-        "descriptions": dealt_by(pv.play_descriptions(tracking, plays), ["gameId"]),
+    frames = dealt_by(pv.play_frames(tracking, plays, players), ["gameId"]).sortWithinPartitions(*PLAY_KEY, "frameId")
+    few_rows = {
+        "markers": pv.field_markers(plays, tracking),
+        "metrics": pv.play_metrics(plays, games),
+        "details": pv.play_details(plays),
+        "descriptions": pv.play_descriptions(tracking, plays),
     }
+    # These have few bytes but a file for each game, so a fixed number of tasks writes them: by bytes, one would write all.
+    tasks = int(tracking.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Labels are made last, as they are longer than the rest of a row and would be shuffled and sorted with it.
+    return {"frames": frames.withColumn("label", pv.hover_label())} | {n: t.repartition(tasks, "gameId") for n, t in few_rows.items()}
 
 
 def play_explorer_extract(spark: SparkSession, tables: Mapping[str, DataFrame],

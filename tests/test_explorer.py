@@ -30,6 +30,14 @@ def test_explorer_index_agrees_with_raw_tables(spark, data_root):
         assert rows[key].scrimmage_line == line
 
 
+def test_small_tables_are_written_by_several_tasks(spark, data_root):
+    names = ("tracking", "plays", "players", "games")
+    tables = explorer.explorer_tables({name: read_table(spark, f"{data_root}/sf0.001", name) for name in names})
+    # Spark joins small partitions unless their number is given, and one task would then write a file for every game.
+    for name in ("markers", "metrics", "details", "descriptions"):
+        assert "REPARTITION_BY_NUM" in tables[name]._jdf.queryExecution().toString()
+
+
 def test_lookup_reads_only_the_games_asked_for(spark, scratch):
     games = table(spark, "games", [
         {"gameId": g, "week": 1, "homeTeamAbbr": "AAA", "visitorTeamAbbr": "BBB" if g != 3 else "CCC", "season": 2022} for g in (1, 2, 3, 4)])
