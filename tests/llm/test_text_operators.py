@@ -232,9 +232,29 @@ def test_page_text_goes_on_after_links_and_lists():
     assert html_text.main_text(page).split("\n") == [body.strip(), "See also this", (body + body).strip(), *items, body.strip()]
 
 
-def test_kneser_ney_sums_to_one():
-    counts = np.random.default_rng(0).poisson(0.05, (perplexity.SYMBOLS,) * 3)
-    assert np.allclose(perplexity.kneser_ney(counts).sum(-1), 1)
+def test_kneser_ney_sums_to_one(spark):
+    counts = np.random.default_rng(0).poisson(0.05, (2, 48, 48, 48))
+    symbols = [chr(0x3B1 + i) for i in range(48)]
+    rows = [(m, symbols[a] + symbols[b] + symbols[c], int(n)) for (m, a, b, c), n in np.ndenumerate(counts)]
+    found = perplexity.kneser_ney(spark.createDataFrame(rows, "model int, gram string, n long"), order=3)
+    sums = [r[0] for r in found.groupBy("model", F.substring("gram", 1, 2)).agg(F.sum("p")).select("sum(p)").collect()]
+    assert len(sums) == 2 * 48 * 48 and np.allclose(sums, 1)
+
+
+def test_quality_tells_letters_of_any_script_apart(spark, monkeypatch):
+    # Made-up texts in Greek capitals: the good ones repeat a few words, every tenth one has the same letters at random.
+    def text(i: int) -> str:
+        r = random.Random(i)
+        good = " ".join(r.choices(words(1, 30).split(), k=60)).translate({97 + k: 0x391 + k for k in range(10)})
+        return "".join(r.sample(good, len(good))) if i % 10 == 0 else good
+    docs = spark.createDataFrame([(i, text(i), "el") for i in range(200)], "doc_id long, text string, lang string")
+    good = docs.where("doc_id % 10 != 0").select("doc_id")
+    found = {r.doc_id: r for r in perplexity.classify_quality(docs, good).collect()}
+    assert not any(found[i].kept for i in range(0, 200, 10)) and sum(r.kept for r in found.values()) >= 170
+    # Grams that no task knows by heart are joined with their counts: same result.
+    monkeypatch.setattr(perplexity, "FREQUENT_GRAMS", 50)
+    for r in perplexity.classify_quality(docs, good).collect():
+        assert r.kept == found[r.doc_id].kept and np.isclose(r.perplexity, found[r.doc_id].perplexity, rtol=1e-5)
 
 
 def test_quality(spark):
